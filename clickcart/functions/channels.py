@@ -5,10 +5,13 @@ purpose (paid traffic by source or by campaign, direct by source or by
 campaign), so each definition is kept as data and passed to the operators.
 Text is compared exactly: 'Nonbrand' and 'nonbrand ' are not 'nonbrand'.
 
-A definition is an ordered list of ``(label, predicate)`` pairs. Applied with
-:func:`first_match` the first true predicate names the channel; applied with
-:func:`independent` every predicate is its own 0/1 indicator, so one session can
-count under several labels.
+A definition is an ordered list of ``(label, condition)`` pairs, the condition
+written as a Spark SQL boolean expression over ``utm_source``,
+``utm_campaign`` and ``http_referer``. Applied with :func:`first_match` the
+first true condition names the channel; applied with :func:`independent`
+every condition is its own indicator, so one session can count under several
+labels. Conditions become Catalyst expressions, so classification runs inside
+generated code.
 """
 
 from __future__ import annotations
@@ -19,81 +22,83 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Referrers of the two search engines the shop buys ads from.
-SEARCH_REFERRERS = ("https://www.gsearch.example", "https://www.bsearch.example")
-GSEARCH_REFERRER, BSEARCH_REFERRER = SEARCH_REFERRERS
+GSEARCH_REFERRER = "https://www.gsearch.example"
+BSEARCH_REFERRER = "https://www.bsearch.example"
+SEARCH_REFERRERS = (GSEARCH_REFERRER, BSEARCH_REFERRER)
+_SEARCH_REFERRER_LIST = f"('{GSEARCH_REFERRER}', '{BSEARCH_REFERRER}')"
 
-source = F.col("utm_source")
-campaign = F.col("utm_campaign")
-referer = F.col("http_referer")
-
-Rules = Sequence[tuple[str, Column]]
+Rules = Sequence[tuple[str, str]]
 
 # Paid search by source and campaign; organic and direct by missing source.
 PAID_BY_SOURCE_AND_CAMPAIGN: Rules = [
-    ("gsearch_nonbrand", (source == "gsearch") & (campaign == "nonbrand")),
-    ("bsearch_nonbrand", (source == "bsearch") & (campaign == "nonbrand")),
-    ("brand_search", campaign == "brand"),
-    ("organic_search", source.isNull() & referer.isNotNull()),
-    ("direct_type_in", source.isNull() & referer.isNull()),
+    ("gsearch_nonbrand", "utm_source = 'gsearch' AND utm_campaign = 'nonbrand'"),
+    ("bsearch_nonbrand", "utm_source = 'bsearch' AND utm_campaign = 'nonbrand'"),
+    ("brand_search", "utm_campaign = 'brand'"),
+    ("organic_search", "utm_source IS NULL AND http_referer IS NOT NULL"),
+    ("direct_type_in", "utm_source IS NULL AND http_referer IS NULL"),
 ]
 
 # The same five channels with everything else collected as 'other'.
 PAID_BY_SOURCE_AND_CAMPAIGN_WITH_OTHER: Rules = [
     *PAID_BY_SOURCE_AND_CAMPAIGN,
-    ("other", F.lit(True)),
+    ("other", "TRUE"),
 ]
 
 # Paid search by source alone.
 PAID_BY_SOURCE: Rules = [
-    ("gsearch_paid", source == "gsearch"),
-    ("bsearch_paid", source == "bsearch"),
-    ("organic_search", source.isNull() & referer.isNotNull()),
-    ("direct_type_in", source.isNull() & referer.isNull()),
+    ("gsearch_paid", "utm_source = 'gsearch'"),
+    ("bsearch_paid", "utm_source = 'bsearch'"),
+    ("organic_search", "utm_source IS NULL AND http_referer IS NOT NULL"),
+    ("direct_type_in", "utm_source IS NULL AND http_referer IS NULL"),
 ]
 
 # Paid traffic by campaign; direct and organic by missing campaign.
 BY_CAMPAIGN: Rules = [
-    ("nonbrand", campaign == "nonbrand"),
-    ("brand", campaign == "brand"),
-    ("direct", campaign.isNull() & referer.isNull()),
-    ("organic", campaign.isNull() & referer.isNotNull()),
+    ("nonbrand", "utm_campaign = 'nonbrand'"),
+    ("brand", "utm_campaign = 'brand'"),
+    ("direct", "utm_campaign IS NULL AND http_referer IS NULL"),
+    ("organic", "utm_campaign IS NULL AND http_referer IS NOT NULL"),
 ]
 
 # Referrer groups: no referrer first, whatever the source.
 BY_REFERRER: Rules = [
-    ("direct type in", referer.isNull()),
-    ("gsearch_organic", (referer == GSEARCH_REFERRER) & source.isNull()),
-    ("bsearch_organic", (referer == BSEARCH_REFERRER) & source.isNull()),
-    ("other", F.lit(True)),
+    ("direct type in", "http_referer IS NULL"),
+    ("gsearch_organic", f"http_referer = '{GSEARCH_REFERRER}' AND utm_source IS NULL"),
+    ("bsearch_organic", f"http_referer = '{BSEARCH_REFERRER}' AND utm_source IS NULL"),
+    ("other", "TRUE"),
 ]
 
 # Organic search first, then paid by campaign, then direct; others unclassified.
 ORGANIC_FIRST: Rules = [
-    ("organic_search", source.isNull() & referer.isin(*SEARCH_REFERRERS)),
-    ("paid_nonbrand", campaign == "nonbrand"),
-    ("paid_brand", campaign == "brand"),
-    ("direct_type_in", source.isNull() & referer.isNull()),
+    ("organic_search", f"utm_source IS NULL AND http_referer IN {_SEARCH_REFERRER_LIST}"),
+    ("paid_nonbrand", "utm_campaign = 'nonbrand'"),
+    ("paid_brand", "utm_campaign = 'brand'"),
+    ("direct_type_in", "utm_source IS NULL AND http_referer IS NULL"),
 ]
 
 # As ORGANIC_FIRST with the label 'organic search' and paid social last.
 ORGANIC_FIRST_WITH_SOCIAL: Rules = [
-    ("organic search", source.isNull() & referer.isin(*SEARCH_REFERRERS)),
-    ("paid_nonbrand", campaign == "nonbrand"),
-    ("paid_brand", campaign == "brand"),
-    ("direct_type_in", source.isNull() & referer.isNull()),
-    ("paid_social", source == "socialbook"),
+    ("organic search", f"utm_source IS NULL AND http_referer IN {_SEARCH_REFERRER_LIST}"),
+    ("paid_nonbrand", "utm_campaign = 'nonbrand'"),
+    ("paid_brand", "utm_campaign = 'brand'"),
+    ("direct_type_in", "utm_source IS NULL AND http_referer IS NULL"),
+    ("paid_social", "utm_source = 'socialbook'"),
 ]
 
 
+def condition(rule: str) -> Column:
+    return F.expr(rule)
+
+
 def first_match(rules: Rules) -> Column:
     """The label of the first rule that holds, NULL when none does."""
     expr = None
-    for label, predicate in rules:
-        expr = (F.when(predicate, F.lit(label)) if expr is None
-                else expr.when(predicate, F.lit(label)))
+    for label, rule in rules:
+        expr = (F.when(condition(rule), F.lit(label)) if expr is None
+                else expr.when(condition(rule), F.lit(label)))
     return expr
 
 
 def independent(rules: Rules) -> dict[str, Column]:
     """Each rule as its own boolean column expression, NULL read as false."""
-    return {label: F.coalesce(predicate, F.lit(False)) for label, predicate in rules}
+    return {label: F.coalesce(condition(rule), F.lit(False)) for label, rule in rules}

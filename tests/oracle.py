@@ -74,7 +74,18 @@ def rows_match(spark_rows, duck_rows) -> tuple[bool, str]:
 
 
 def compare(df, sql: str, data_dir: str) -> tuple[bool, str]:
-    spark_rows = [tuple(r) for r in df.collect()]
+    return compare_rows([tuple(r) for r in df.collect()], sql, data_dir)
+
+
+def duck_rows(sql: str, data_dir: str) -> list[tuple]:
+    con = duck(data_dir)
+    try:
+        return con.execute(sql).fetchall()
+    finally:
+        con.close()
+
+
+def compare_rows(spark_rows, sql: str, data_dir: str) -> tuple[bool, str]:
     con = duck(data_dir)
     try:
         duck_rows = con.execute(sql).fetchall()
