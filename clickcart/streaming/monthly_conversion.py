@@ -1,77 +1,47 @@
 """Monthly sessions, orders and conversion kept current from two streams.
 
 Sessions and orders arrive as separate streams, and an order may arrive long
-before or after its session. Both are unioned into one stream keyed by
-session id and folded by ``applyInPandasWithState``: the state of a session is
-its month (once the session row has arrived) and the number of orders that
-arrived before it. Each change emits a small delta (month, +sessions,
-+orders); orders whose session never arrives stay pending and are never
-counted. The deltas are summed into a versioned month table per micro-batch,
-so the table equals the batch answer over everything read so far, whatever
-the arrival order, and a restart resumes from the checkpoint without losing
-or double-counting rows.
+before or after its session. A stream-stream inner join on the session id
+keeps both sides in Spark's state store and emits every (session month, order)
+match exactly once, as soon as both rows have been read, whatever their
+arrival order; orders whose session never arrives never match. The join
+output is unioned with the session stream itself, and every micro-batch adds
+its per-month counts to a versioned month table, so the table equals the batch
+answer over everything read so far and a restart resumes from the checkpoint
+without losing or double-counting rows. Everything runs inside the JVM.
+
+The join has no watermark, because the report must count an order however
+late it comes; its state therefore holds every session id and month read so
+far, which the state store keeps on disk.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickcart.functions.columns import ratio
 from clickcart.sources.tables import read_table_stream
 from clickcart.streaming.sink import VersionedTable
 
-# The per-session fold runs in Python workers; ship this module's code with the
-# function so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "yr int, mo int, sessions long, orders long"
-STATE_SCHEMA = "yr int, mo int, known boolean, pending long"
 RESULT_SCHEMA = "yr int, mo int, sessions bigint, orders bigint"
 
 
-def _fold_session(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        yr, mo, known, pending = state.get
-    else:
-        yr, mo, known, pending = None, None, False, 0
-    new_sessions = 0
-    new_orders = 0
-    for chunk in chunks:
-        is_session = chunk["kind"] == "s"
-        if not known and is_session.any():
-            first = chunk[is_session].iloc[0]
-            yr, mo, known = int(first["yr"]), int(first["mo"]), True
-            new_sessions += 1
-            new_orders += pending
-            pending = 0
-        orders_here = int((chunk["kind"] == "o").sum())
-        if known:
-            new_orders += orders_here
-        else:
-            pending += orders_here
-    state.update((yr, mo, known, pending))
-    if known and (new_sessions or new_orders):
-        yield pd.DataFrame({"yr": [yr], "mo": [mo], "sessions": [new_sessions],
-                            "orders": [new_orders]})
-
-
-def monthly_deltas(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming per-session fold of session and order rows into month deltas."""
-    s = sessions.select("website_session_id", F.year("created_at").alias("yr"),
-                        F.month("created_at").alias("mo"), F.lit("s").alias("kind"))
-    o = orders.select("website_session_id", F.lit(None).cast("int").alias("yr"),
-                      F.lit(None).cast("int").alias("mo"), F.lit("o").alias("kind"))
-    return (s.unionByName(o)
-            .groupBy("website_session_id")
-            .applyInPandasWithState(_fold_session, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+def monthly_deltas(sessions: DataFrame, sessions_again: DataFrame,
+                   orders: DataFrame) -> DataFrame:
+    """A stream of (yr, mo, sessions, orders) increments: +1 session per session row,
+    +1 order per order matched to its session."""
+    months = sessions.select("website_session_id", F.year("created_at").alias("yr"),
+                             F.month("created_at").alias("mo"))
+    matched = (months.join(orders.select("website_session_id", "order_id"),
+                           "website_session_id", "inner")
+               .select("yr", "mo", F.lit(0).cast("bigint").alias("sessions"),
+                       F.lit(1).cast("bigint").alias("orders")))
+    opened = sessions_again.select(F.year("created_at").alias("yr"),
+                                   F.month("created_at").alias("mo"),
+                                   F.lit(1).cast("bigint").alias("sessions"),
+                                   F.lit(0).cast("bigint").alias("orders"))
+    return opened.unionByName(matched)
 
 
 def run(spark: SparkSession, sessions_path: str, orders_path: str, out_dir: str,
@@ -79,12 +49,16 @@ def run(spark: SparkSession, sessions_path: str, orders_path: str, out_dir: str,
     """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
     table = VersionedTable(spark, f"{out_dir}/result", RESULT_SCHEMA)
     sessions = read_table_stream(spark, sessions_path, "website_sessions", max_files_per_trigger)
+    sessions_again = read_table_stream(spark, sessions_path, "website_sessions",
+                                       max_files_per_trigger)
     orders = read_table_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_add(batch, ["yr", "mo"], ["sessions", "orders"], batch_id)
+        per_month = batch.groupBy("yr", "mo").agg(F.sum("sessions").alias("sessions"),
+                                                  F.sum("orders").alias("orders"))
+        table.merge_add(per_month, ["yr", "mo"], ["sessions", "orders"], batch_id)
 
-    writer = (monthly_deltas(sessions, orders).writeStream
+    writer = (monthly_deltas(sessions, sessions_again, orders).writeStream
               .foreachBatch(merge)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
