@@ -7,9 +7,15 @@ associatively, so a replayed row changes nothing and a late row with a lower
 id moves the session to another landing page. Each change emits a retraction
 of the session's old (landing page, bounced) contribution and an insertion of
 the new one; the deltas are summed into a versioned landing-page table per
-micro-batch. State per session is constant in size, and rows are consumed in
-Arrow batches, so a session holding a large share of all pageviews never has
-to fit in memory at once.
+micro-batch. State per session is constant in size and rows are consumed one
+at a time, so a session holding a large share of all pageviews never has to
+fit in memory at once.
+
+No built-in streaming operator can retract an earlier result, so the fold is
+a ``transformWithState`` processor. It keeps its state in the RocksDB state
+store (which that API requires, and which keeps large state off the JVM heap),
+and it works on rows rather than pandas frames, which costs far less per
+session.
 """
 
 from __future__ import annotations
@@ -17,64 +23,85 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming.stateful_processor import (StatefulProcessor,
+                                                      StatefulProcessorHandle)
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from clickcart.functions.columns import ratio
 from clickcart.sources.tables import read_table_stream
 from clickcart.streaming.sink import VersionedTable
 
 # The per-session fold runs in Python workers; ship this module's code with the
-# function so executors need no copy of the package.
+# processor so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DELTA_SCHEMA = "landing_page string, sessions long, bounced_sessions long"
-STATE_SCHEMA = "min_id long, landing_page string, several boolean"
+STATE_SCHEMA = StructType([StructField("min_id", LongType()),
+                           StructField("landing_page", StringType()),
+                           StructField("several", BooleanType())])
 RESULT_SCHEMA = "landing_page string, sessions bigint, bounced_sessions bigint"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _fold_session(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        min_id, url, several = state.get
-        before = (url, 0 if several else 1)
-    else:
-        min_id, url, several = None, None, False
-        before = None
-    for chunk in chunks:
-        ids = chunk["website_pageview_id"].to_numpy()
-        lo, hi = int(ids.min()), int(ids.max())
-        lo_url = chunk["pageview_url"].iloc[int(ids.argmin())]
-        lo_url = None if pd.isna(lo_url) else lo_url
-        if min_id is None:
-            min_id, url, several = lo, lo_url, lo != hi
+
+class LandingFold(StatefulProcessor):
+    """Folds a session's pageviews into (lowest id, its URL, more than one id seen)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.session = handle.getValueState("session", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if self.session.exists():
+            min_id, url, several = self.session.get()
+            before = (url, 0 if several else 1)
         else:
-            several = several or lo != min_id or hi != min_id
-            if lo < min_id:
-                min_id, url = lo, lo_url
-    state.update((min_id, url, several))
-    after = (url, 0 if several else 1)
-    if before == after:
-        return
-    rows = []
-    if before is not None:
-        rows.append({"landing_page": before[0], "sessions": -1, "bounced_sessions": -before[1]})
-    rows.append({"landing_page": after[0], "sessions": 1, "bounced_sessions": after[1]})
-    yield pd.DataFrame(rows, columns=["landing_page", "sessions", "bounced_sessions"])
+            min_id, url, several, before = None, None, False, None
+        for row in rows:
+            pid = row.website_pageview_id
+            if min_id is None:
+                min_id, url = pid, row.pageview_url
+            elif pid != min_id:
+                several = True
+                if pid < min_id:
+                    min_id, url = pid, row.pageview_url
+        self.session.update((min_id, url, several))
+        after = (url, 0 if several else 1)
+        if before == after:
+            return iter(())
+        out = []
+        if before is not None:
+            out.append(Row(landing_page=before[0], sessions=-1, bounced_sessions=-before[1]))
+        out.append(Row(landing_page=after[0], sessions=1, bounced_sessions=after[1]))
+        return iter(out)
+
+    def close(self) -> None:
+        pass
 
 
 def landing_deltas(pageviews: DataFrame) -> DataFrame:
     """Streaming per-session fold of pageviews into landing-page deltas."""
     return (pageviews.select("website_session_id", "website_pageview_id", "pageview_url")
             .groupBy("website_session_id")
-            .applyInPandasWithState(_fold_session, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+            .transformWithState(LandingFold(), DELTA_SCHEMA, "Append", "None"))
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Make new streams of this session keep state in RocksDB.
+
+    A stream restarted from a checkpoint keeps the provider its checkpoint
+    recorded, so this never changes the state format of an existing stream.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
 def run(spark: SparkSession, pageviews_path: str, out_dir: str,
         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
+    use_rocksdb_state(spark)
     table = VersionedTable(spark, f"{out_dir}/result", RESULT_SCHEMA)
     pageviews = read_table_stream(spark, pageviews_path, "website_pageviews",
                                   max_files_per_trigger)
