@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcart.functions.columns import month_of, quarter_of, year_of
@@ -13,6 +17,11 @@ SESSION_ID = "website_session_id"
 # not set, outputs go below the cluster's shared checkpoint folder.
 OUTPUT_DIR_CONF = "spark.clickcart.output.dir"
 
+# Independent Spark jobs a job submits at once from driver threads.
+CONCURRENT_JOBS = 8
+
+T = TypeVar("T")
+
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
@@ -52,3 +61,18 @@ def write_report(df: DataFrame, root: str, name: str) -> str:
     path = f"{root}/{name}"
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def run_concurrently(jobs: Iterable[Callable[[], T]], limit: int = CONCURRENT_JOBS) -> list[T]:
+    """Run independent Spark jobs from driver threads; results keep the input order.
+
+    Spark's scheduler accepts jobs from several threads and runs their tasks
+    side by side, so many small jobs no longer wait for each other's last
+    straggling task. The first failure is raised once all jobs have stopped.
+    """
+    jobs = list(jobs)
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=min(limit, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    return [f.result() for f in futures]

@@ -17,7 +17,8 @@ from clickcart.operators import landing as lp
 from clickcart.operators.sessions import segment_measures, session_metrics, session_orders
 from clickcart.plans import (channels, funnels, landing, paths, products, rental, retention,
                              trends)
-from clickcart.plans.common import SESSION_ID, month_grain, tables, write_report
+from clickcart.plans.common import (SESSION_ID, month_grain, run_concurrently, tables,
+                                    write_report)
 from clickcart.plans.facts import job_dir
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -26,9 +27,14 @@ Report = Callable[[SparkSession, str], DataFrame]
 def _write_all(spark: SparkSession, data_dir: str, review: str,
                reports: Mapping[str, Report | DataFrame], out_dir: str | None) -> str:
     root = job_dir(spark, review, data_dir, out_dir)
-    for name, report in reports.items():
-        df = report if isinstance(report, DataFrame) else report(spark, data_dir)
-        write_report(df, root, name)
+
+    def writer(name: str, report: Report | DataFrame) -> Callable[[], str]:
+        def write() -> str:
+            df = report if isinstance(report, DataFrame) else report(spark, data_dir)
+            return write_report(df, root, name)
+        return write
+
+    run_concurrently(writer(name, report) for name, report in reports.items())
     return root
 
 

@@ -20,6 +20,7 @@ load -- also after a stop half-way -- leaves the same outputs.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,11 @@ def load_table(spark: SparkSession, data_dir: str, table: str, out_dir: str,
 def load_tables(spark: SparkSession, data_dir: str, out_dir: str,
                 required: Mapping[str, Sequence[str]]) -> DataFrame:
     """Load each table of ``required`` and write a per-table count report."""
-    rows = [load_table(spark, data_dir, table, out_dir, cols) for table, cols in required.items()]
+    # Tables load independently, so their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(required)))) as pool:
+        futures = [pool.submit(load_table, spark, data_dir, table, out_dir, cols)
+                   for table, cols in required.items()]
+    rows = [f.result() for f in futures]
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     report.write.mode("overwrite").parquet(f"{out_dir}/load_report")
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{out_dir}/load_report")
