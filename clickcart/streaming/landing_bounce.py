@@ -54,8 +54,9 @@ class LandingFold(StatefulProcessor):
         self.session = handle.getValueState("session", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        if self.session.exists():
-            min_id, url, several = self.session.get()
+        known = self.session.get()  # one state lookup; None for a new session
+        if known is not None:
+            min_id, url, several = known
             before = (url, 0 if several else 1)
         else:
             min_id, url, several, before = None, None, False, None
