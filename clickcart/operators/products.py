@@ -118,3 +118,21 @@ def net_margin_after_refunds(items: DataFrame, refunds: DataFrame,
         F.coalesce(F.sum("_refunded"), F.lit(0)).cast("decimal(22,2)").alias("refunded"))
     return out.withColumn("net_margin",
                           (F.col("margin") - F.col("refunded")).cast("decimal(24,2)"))
+
+
+def refund_lags(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per product: refund rows, refunded items and least, mean and most days from
+    sale to refund."""
+    lag = F.datediff(F.to_date("refunded_at"), F.to_date("sold_at"))
+    per_item = (refunds.select("order_item_id", F.col("created_at").alias("refunded_at"))
+                .join(items.select("order_item_id", "product_id",
+                                   F.col("created_at").alias("sold_at")),
+                      "order_item_id", "inner")
+                .groupBy("product_id", "order_item_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(lag).alias("total"),
+                     F.min(lag).alias("least"), F.max(lag).alias("most")))
+    return (per_item.groupBy("product_id")
+            .agg(F.sum("n").alias("refunds"), F.count(F.lit(1)).alias("refunded_items"),
+                 F.min("least").alias("min_days"),
+                 ratio(F.sum("total"), F.sum("n")).alias("avg_days"),
+                 F.max("most").alias("max_days")))

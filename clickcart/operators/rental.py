@@ -109,3 +109,21 @@ def store_profile(inventory: DataFrame, customers: DataFrame) -> DataFrame:
                     F.coalesce("inventory_items", zero).alias("inventory_items"),
                     F.coalesce("unique_films", zero).alias("unique_films"),
                     F.coalesce("active_customers", zero).alias("active_customers")))
+
+
+def rental_turnover(inventory: DataFrame, film: DataFrame, rental: DataFrame) -> DataFrame:
+    """Copies, rentals and rentals per copy per store and film category.
+
+    Rentals are counted per copy before they meet the inventory, so the join
+    carries one row per copy however often it was rented; copies never rented
+    count with zero, and copies of missing films form a NULL category.
+    """
+    per_copy = rental.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rentals"))
+    zero = F.lit(0).cast("bigint")
+    return (inventory.select("inventory_id", "film_id", "store_id")
+            .join(film.select("film_id", "category_name"), "film_id", "left")
+            .join(per_copy, "inventory_id", "left")
+            .groupBy("store_id", "category_name")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.coalesce(F.sum("rentals"), zero).alias("rentals"))
+            .withColumn("rentals_per_copy", ratio("rentals", "copies")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickcart.functions.columns import ratio, window_filter
 from clickcart.operators import landing as lp
 from clickcart.operators.sessions import order_rollup
-from clickcart.plans.common import SESSION_ID, tables
+from clickcart.plans.common import SESSION_ID, month_grain, tables
 
 LANDER = "/lander-1"
 HOME = "/home"
@@ -302,3 +302,36 @@ SELECT COUNT(*) AS total_sessions, COUNT(*) FILTER (WHERE c.n = 1) AS bounced_se
        (COUNT(*) FILTER (WHERE c.n = 1))::DOUBLE / NULLIF(COUNT(*), 0) AS bounce_rate
 FROM landings l JOIN page_counts c ON c.website_session_id = l.website_session_id
 """
+
+
+def monthly_landing_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, bounced sessions and bounce rate per month of session start and
+    landing page, over the whole history.
+
+    The trend behind the one-off landing test: every session's landing page is
+    its lowest pageview id's URL, and it bounced when it has exactly one
+    distinct pageview. Sessions without pageviews, and pageviews of unknown
+    sessions, drop out.
+    """
+    t = tables(spark, data_dir)
+    months = t.sessions.select(SESSION_ID, *month_grain())
+    landed = lp.landing_pages(t.pageviews).join(months, SESSION_ID, "inner")
+    return (lp.bounce_rate(landed, by=["yr", "mo", "landing_page"])
+            .select("yr", "mo", "landing_page", "sessions", "bounced_sessions", "bounce_rate"))
+
+
+MONTHLY_LANDING_BOUNCE_SQL = """
+WITH pv AS (
+  SELECT website_session_id, MIN(website_pageview_id) AS first_id,
+         COUNT(DISTINCT website_pageview_id) AS n
+  FROM website_pageviews GROUP BY 1),
+l AS (
+  SELECT DISTINCT pv.website_session_id, p.pageview_url AS landing_page, pv.n
+  FROM pv JOIN website_pageviews p
+    ON p.website_pageview_id = pv.first_id AND p.website_session_id = pv.website_session_id)
+SELECT CAST(year(s.created_at) AS INT) AS yr, CAST(month(s.created_at) AS INT) AS mo,
+       l.landing_page, COUNT(*) AS sessions, COUNT(*) FILTER (WHERE l.n = 1) AS bounced_sessions,
+       (COUNT(*) FILTER (WHERE l.n = 1))::DOUBLE / COUNT(*) AS bounce_rate
+FROM l JOIN website_sessions s ON s.website_session_id = l.website_session_id
+GROUP BY 1, 2, 3
+"""

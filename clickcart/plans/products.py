@@ -190,3 +190,26 @@ SELECT CAST(year(i.created_at) AS INT) AS yr, CAST(month(i.created_at) AS INT) A
 FROM order_items i LEFT JOIN r ON r.order_item_id = i.order_item_id
 GROUP BY 1, 2, 3
 """
+
+
+def refund_lag_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds per product and the calendar days from item sale to refund: least,
+    mean and most.
+
+    Every refund row counts, so an item refunded twice adds two lags; refunds of
+    items missing from the item table drop out. Refunds are first folded per
+    item, so the per-product aggregate needs no distinct count.
+    """
+    t = tables(spark, data_dir)
+    return pr.refund_lags(t.items, t.refunds)
+
+
+REFUND_LAG_DAYS_SQL = """
+WITH lags AS (
+  SELECT i.product_id, r.order_item_id,
+         date_diff('day', CAST(i.created_at AS DATE), CAST(r.created_at AS DATE)) AS d
+  FROM order_item_refunds r JOIN order_items i ON i.order_item_id = r.order_item_id)
+SELECT product_id, COUNT(*) AS refunds, COUNT(DISTINCT order_item_id) AS refunded_items,
+       MIN(d) AS min_days, AVG(d)::DOUBLE AS avg_days, MAX(d) AS max_days
+FROM lags GROUP BY 1
+"""

@@ -228,3 +228,22 @@ SELECT i.store_id, f.category_id, f.category_name, COUNT(*) AS number_of_films,
 FROM inventory i LEFT JOIN film f ON f.film_id = i.film_id
 GROUP BY 1, 2, 3
 """
+
+
+def film_rental_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies, rentals and rentals per copy per store and film category, so that
+    replacement-cost exposure can be weighed against how much the stock is used."""
+    t = tables(spark, data_dir)
+    return rn.rental_turnover(t.inventory, t.film, t.rental)
+
+
+FILM_RENTAL_TURNOVER_SQL = """
+WITH r AS (SELECT inventory_id, COUNT(*) AS rentals FROM rental GROUP BY 1)
+SELECT i.store_id, f.category_name, COUNT(*) AS copies,
+       CAST(COALESCE(SUM(r.rentals), 0) AS BIGINT) AS rentals,
+       COALESCE(SUM(r.rentals), 0)::DOUBLE / COUNT(*) AS rentals_per_copy
+FROM inventory i
+LEFT JOIN film f ON f.film_id = i.film_id
+LEFT JOIN r ON r.inventory_id = i.inventory_id
+GROUP BY 1, 2
+"""
