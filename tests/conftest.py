@@ -28,3 +28,11 @@ def scratch(spark):
     """A fresh output folder per test."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     return folder
+
+
+@pytest.fixture(scope="session")
+def made_dir():
+    """A folder of small made-up tables full of edge cases (see made_tables)."""
+    import made_tables
+
+    return made_tables.write_all(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

@@ -44,15 +44,15 @@ def test_every_report_is_covered():
 
 
 @pytest.mark.parametrize("module_name,name", CASES)
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, scratch, module_name, name, scale):
-    data_dir = oracle.scale_dir(scale)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "made"])
+def test_matches_reference_sql(spark, scratch, made_dir, module_name, name, scale):
+    data_dir = made_dir if scale == "made" else oracle.scale_dir(scale)
     module = importlib.import_module(f"clickcart.plans.{module_name}")
     df = _run(spark, module_name, name, data_dir, scratch)
     rows = [tuple(r) for r in df.collect()]
     ok, message = oracle.compare_rows(rows, getattr(module, f"{name.upper()}_SQL"), data_dir)
     assert ok, message
-    if scale == "sf0.01":
+    if scale in ("sf0.01", "made"):
         # No empty passes: rows that are not only zeros and NULLs.
         assert rows
         assert any(v not in (None, 0, 0.0) for r in rows for v in r)
