@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB over the same tables.
+"""Every report with its own SQL statement matches DuckDB over the same tables.
 
 Reports and their SQL are discovered from the plan modules: a constant
 ``NAME_SQL`` belongs to the function ``name`` beside it. Jobs that write
@@ -45,7 +45,7 @@ def test_every_report_is_covered():
 
 @pytest.mark.parametrize("module_name,name", CASES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "made"])
-def test_matches_reference_sql(spark, scratch, made_dir, module_name, name, scale):
+def test_matches_its_sql(spark, scratch, made_dir, module_name, name, scale):
     data_dir = made_dir if scale == "made" else oracle.scale_dir(scale)
     module = importlib.import_module(f"clickcart.plans.{module_name}")
     df = _run(spark, module_name, name, data_dir, scratch)
