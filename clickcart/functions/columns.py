@@ -62,6 +62,13 @@ def sunday_week_of_year(ts: str | Column = "created_at") -> Column:
     return F.floor((F.dayofyear(d) + 7 - F.dayofweek(d)) / 7).cast("int")
 
 
+def sunday_year_week(ts: str | Column = "created_at") -> Column:
+    """Year and week as yyyyww, for Sunday-to-Saturday weeks that belong to the year
+    of their Sunday: 2012-12-30 and 2013-01-01 are 201253, 2013-01-06 is 201301."""
+    u = sunday_week_start(ts)
+    return (F.year(u) * 100 + F.floor((F.dayofyear(u) + 6) / 7)).cast("int")
+
+
 def window_filter(ts: str | Column = "created_at", *, gt: str | None = None,
                   ge: str | None = None, lt: str | None = None,
                   le: str | None = None) -> Column:

@@ -133,6 +133,8 @@ def test_sunday_weeks(spark):
     assert got == [53, 0, 1]
     starts = [r.d for r in df.select(C.sunday_week_start().alias("d")).collect()]
     assert starts == [dt.date(2012, 12, 30), dt.date(2012, 12, 30), dt.date(2013, 1, 6)]
+    year_weeks = [r.yw for r in df.select(C.sunday_year_week().alias("yw")).collect()]
+    assert year_weeks == [201253, 201253, 201301]
 
 
 def test_inclusive_end_date_means_midnight(spark):
