@@ -184,3 +184,38 @@ def test_one_very_long_session_matches_plain_python(spark):
     got_next = {r.website_session_id: r.next_pageview_url
                 for r in pp.next_page(pv, anchor_rows, ["website_session_id"]).collect()}
     assert got_next == expect_next
+
+
+def test_days_to_first_repeat_matches_brute_force(spark):
+    # Made up for the test: users with several new sessions, negative and huge ids,
+    # one user holding most repeats, and repeats whose time order differs from id order.
+    from clickcart.operators.retention import days_to_first_repeat
+
+    rng = random.Random(5)
+    rows, used = [], set()
+    for user in range(1, 40):
+        count = 400 if user == 1 else rng.randint(1, 8)
+        for _ in range(count):
+            sid = rng.choice([rng.randint(-10**6, 10**6), rng.randint(0, 2**62)])
+            if sid in used:
+                continue
+            used.add(sid)
+            when = dt.datetime(2014, 1, 1) + dt.timedelta(hours=rng.randint(0, 24 * 300))
+            rows.append((sid, when, user, 0 if rng.random() < 0.3 else 1))
+    df = spark.createDataFrame(
+        [(sid, when, user, rep, None, None, None, "desktop", None)
+         for sid, when, user, rep in rows], SCHEMAS["website_sessions"])
+    new = df.where("is_repeat_session = 0").select("user_id", "website_session_id", "created_at")
+    repeat = df.where("is_repeat_session = 1").select("user_id", "website_session_id",
+                                                      "created_at")
+    expected = {}
+    for sid, when, user, rep in rows:
+        if rep == 0:
+            later = [w for s2, w, u2, r2 in rows if u2 == user and r2 == 1 and s2 > sid]
+            if later:
+                expected[sid] = (min(later).date() - when.date()).days
+    got = {r.new_session_id: r.days_first_to_second_session
+           for r in days_to_first_repeat(new, repeat).collect()}
+    assert any(sum(1 for _, _, u, rep in rows if u == user and rep == 0) > 1
+               for user in range(1, 40))
+    assert got == expected
