@@ -40,7 +40,9 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
 
     An explicit ``out_dir`` wins; otherwise ``spark.clickcart.output.dir``;
     otherwise a ``clickcart`` folder inside ``spark.checkpoint.dir``, the
-    shared folder a cluster names for durable intermediate data.
+    shared folder a cluster names for durable intermediate data; otherwise a
+    ``clickcart`` folder inside the session's warehouse directory, which a
+    cluster keeps on shared storage as well.
     """
     if out_dir:
         return out_dir.rstrip("/")
@@ -50,10 +52,9 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
         checkpoint = spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        raise ValueError(
-            f"no output folder: pass out_dir, or set {OUTPUT_DIR_CONF} or spark.checkpoint.dir")
-    return f"{checkpoint.rstrip('/')}/clickcart"
+    if checkpoint:
+        return f"{checkpoint.rstrip('/')}/clickcart"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clickcart"
 
 
 def write_report(df: DataFrame, root: str, name: str) -> str:
