@@ -127,3 +127,18 @@ def rental_turnover(inventory: DataFrame, film: DataFrame, rental: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.coalesce(F.sum("rentals"), zero).alias("rentals"))
             .withColumn("rentals_per_copy", ratio("rentals", "copies")))
+
+
+def payments_by_staff(payment: DataFrame, staff: DataFrame) -> DataFrame:
+    """Payments and amount per staff id and month of payment, with the staff name.
+
+    Payments are folded to (staff, month) before they meet the staff table, so
+    the join sees one row per group, not one per payment.
+    """
+    per_month = (unique_payments(payment)
+                 .groupBy("staff_id", F.year("payment_date").alias("yr"),
+                          F.month("payment_date").alias("mo"))
+                 .agg(F.count(F.lit(1)).alias("payments"),
+                      F.sum("amount").cast("decimal(22,2)").alias("amount")))
+    return (per_month.join(staff.select("staff_id", "first_name", "last_name"), "staff_id", "left")
+            .select("staff_id", "first_name", "last_name", "yr", "mo", "payments", "amount"))

@@ -247,3 +247,20 @@ LEFT JOIN film f ON f.film_id = i.film_id
 LEFT JOIN r ON r.inventory_id = i.inventory_id
 GROUP BY 1, 2
 """
+
+
+def staff_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments taken and their amount per staff member and month of payment, each
+    payment id once; staff ids missing from the staff table keep NULL names."""
+    t = tables(spark, data_dir)
+    return rn.payments_by_staff(t.payment, t.staff)
+
+
+STAFF_PAYMENT_TOTALS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payment)
+SELECT p.staff_id, s.first_name, s.last_name,
+       CAST(year(p.payment_date) AS INT) AS yr, CAST(month(p.payment_date) AS INT) AS mo,
+       COUNT(*) AS payments, SUM(p.amount) AS amount
+FROM p LEFT JOIN staff s ON s.staff_id = p.staff_id
+GROUP BY 1, 2, 3, 4, 5
+"""
