@@ -15,7 +15,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from clickcart.streaming import landing_bounce, monthly_conversion
+from clickcart.streaming import channel_sessions, landing_bounce, monthly_conversion
 
 PAGEVIEW_TYPES = pa.schema([("website_pageview_id", pa.int64()), ("created_at", pa.timestamp("us")),
                             ("website_session_id", pa.int64()), ("pageview_url", pa.string())])
@@ -93,3 +93,27 @@ def test_monthly_conversion_order_before_its_session(spark, scratch):
     final = {(r.yr, r.mo): (r.sessions, r.orders, r.conversion_rate)
              for r in monthly_conversion.result(spark, out).collect()}
     assert final == {(2013, 3): (2, 2, 1.0), (2013, 4): (1, 1, 1.0)}
+
+
+def test_daily_channel_sessions_over_batches(spark, scratch):
+    src, out = f"{scratch}/sessions", f"{scratch}/job"
+
+    def session(sid, when, repeat, source, campaign, referer):
+        return (sid, when, sid, repeat, source, campaign, None, "desktop", referer)
+
+    _drop(src, "s1", [session(1, T0, 0, "gsearch", "nonbrand", None),
+                      session(2, T0, 1, None, None, None)], SESSION_TYPES)
+    channel_sessions.run(spark, src, out)
+    # The second file adds to an existing (date, channel) row and opens new ones,
+    # including a session that matches no channel rule.
+    _drop(src, "s2", [session(3, T0, 1, "gsearch", "nonbrand", None),
+                      session(4, T0 + dt.timedelta(days=1), 0, None, None,
+                              "https://www.bsearch.example"),
+                      session(5, T0, 0, "gsearch", None, "https://www.blog.example")], SESSION_TYPES)
+    channel_sessions.run(spark, src, out)
+    channel_sessions.run(spark, src, out)
+    got = {(r.session_date, r.channel_group): (r.new_sessions, r.repeat_sessions)
+           for r in channel_sessions.result(spark, out).collect()}
+    day = T0.date()
+    assert got == {(day, "paid_nonbrand"): (1, 1), (day, "direct_type_in"): (0, 1),
+                   (day + dt.timedelta(days=1), "organic search"): (1, 0), (day, None): (1, 0)}
