@@ -219,3 +219,21 @@ def test_days_to_first_repeat_matches_brute_force(spark):
     assert any(sum(1 for _, _, u, rep in rows if u == user and rep == 0) > 1
                for user in range(1, 40))
     assert got == expected
+
+
+def test_calendar_helpers_on_every_day(spark):
+    # Every day of 2011-2016 at 23:59:59, against Python's own calendar: %U is the
+    # Sunday-based week of the year (days before the first Sunday are week 0).
+    days = [dt.date(2011, 1, 1) + dt.timedelta(days=i) for i in range(6 * 366)]
+    df = spark.createDataFrame([(dt.datetime.combine(d, dt.time(23, 59, 59)),) for d in days],
+                               "created_at timestamp_ntz")
+    got = df.select(F.to_date("created_at").alias("d"), C.sunday_week_of_year().alias("w"),
+                    C.sunday_week_start().alias("start"), C.sunday_year_week().alias("yw"),
+                    C.weekday_monday0().alias("wd")).collect()
+    assert len(got) == len(days)
+    for r in got:
+        sunday = r.d - dt.timedelta(days=r.d.isoweekday() % 7)
+        assert r.w == int(r.d.strftime("%U"))
+        assert r.start == sunday
+        assert r.yw == sunday.year * 100 + int(sunday.strftime("%U"))
+        assert r.wd == r.d.weekday()
