@@ -92,3 +92,12 @@ def compare_rows(spark_rows, sql: str, data_dir: str) -> tuple[bool, str]:
     finally:
         con.close()
     return rows_match(spark_rows, duck_rows)
+
+
+def duck_columns(sql: str, data_dir: str) -> list[str]:
+    """Column names of a query's result, without running it over the data."""
+    con = duck(data_dir)
+    try:
+        return [c[0] for c in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    finally:
+        con.close()

@@ -52,6 +52,7 @@ def test_matches_its_sql(spark, scratch, made_dir, module_name, name, scale):
     rows = [tuple(r) for r in df.collect()]
     ok, message = oracle.compare_rows(rows, getattr(module, f"{name.upper()}_SQL"), data_dir)
     assert ok, message
+    assert df.columns == oracle.duck_columns(getattr(module, f"{name.upper()}_SQL"), data_dir)
     if scale in ("sf0.01", "made"):
         # No empty passes: rows that are not only zeros and NULLs.
         assert rows
