@@ -280,6 +280,39 @@ def home_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lp.landing_pages(pv, window_filter(lt=HOME_CUTOFF), keep=[HOME])
 
 
+def home_session_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session whose first pageview before 2012-06-14 is '/home', with that landing page."""
+    return home_landings(spark, data_dir).select(SESSION_ID, "landing_page")
+
+
+_HOME_LANDINGS_CTE = """
+WITH firsts AS (
+  SELECT website_session_id, MIN(website_pageview_id) AS first_id
+  FROM website_pageviews WHERE created_at < TIMESTAMP '2012-06-14 00:00:00' GROUP BY 1),
+landings AS (
+  SELECT DISTINCT f.website_session_id, p.pageview_url AS landing_page
+  FROM firsts f JOIN website_pageviews p ON p.website_pageview_id = f.first_id
+  WHERE p.pageview_url = '/home'),
+page_counts AS (
+  SELECT website_session_id, COUNT(DISTINCT website_pageview_id) AS n
+  FROM website_pageviews GROUP BY 1)
+"""
+
+HOME_SESSION_LANDING_PAGES_SQL = _HOME_LANDINGS_CTE + "SELECT * FROM landings"
+
+
+def home_bounced_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The '/home' landing sessions of the bounce-rate report that viewed exactly one page."""
+    return lp.bounced_sessions(home_landings(spark, data_dir))
+
+
+HOME_BOUNCED_SESSIONS_SQL = _HOME_LANDINGS_CTE + """
+SELECT l.website_session_id, l.landing_page, c.n AS count_of_pages_viewed
+FROM landings l JOIN page_counts c ON c.website_session_id = l.website_session_id
+WHERE c.n = 1
+"""
+
+
 def bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounce rate of sessions landing on '/home' among pageviews before 2012-06-14;
     a later second pageview means the session did not bounce."""

@@ -232,11 +232,10 @@ CHECKOUT_FUNNEL_REVIEW_SQL = funnels.FUNNEL_CLICK_RATES_SQL
 
 def home_bounce_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bounce rate of sessions landing on '/home' among pageviews before 2012-06-14.
-    Writes the landing pages and the bounced sessions."""
-    landings = landing.home_landings(spark, data_dir)
+    Writes the '/home' landing sessions and those that bounced."""
     _write_all(spark, data_dir, "home_bounce_review", {
-        "session_landing_pages": landings.select(SESSION_ID, "landing_page"),
-        "bounced_sessions": lp.bounced_sessions(landings),
+        "home_session_landing_pages": landing.home_session_landing_pages,
+        "home_bounced_sessions": landing.home_bounced_sessions,
     }, out_dir)
     return landing.bounce_rate(spark, data_dir)
 
