@@ -29,11 +29,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+# Versions this table object wrote that stay on disk after a newer write: the
+# newest ones, so a replayed micro-batch still finds the version it merges onto
+# and a reader that just opened one can finish.
+KEEP_OWN_VERSIONS = 2
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._written: set[int] = set()
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{VERSION_PREFIX}{version:0{VERSION_DIGITS}d}"
@@ -65,7 +72,19 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._version_path(v))
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write a version, then drop the older versions this object itself wrote.
+
+        Versions written by earlier runs are never removed, so a long stream
+        keeps a bounded number of its own versions on disk.
+        """
         df.write.mode("overwrite").parquet(self._version_path(version))
+        self._written.add(version)
+        stale = sorted(v for v in self._written if v < version)[:-KEEP_OWN_VERSIONS or None]
+        if stale:
+            fs, jvm = _fs(self.spark, self.path)
+            for v in stale:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(v)), True)
+                self._written.discard(v)
 
     def next_version(self) -> int:
         v = self.latest()

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from clickcart.streaming import channel_sessions, landing_bounce, monthly_conversion
+from clickcart.streaming.sink import VersionedTable
 
 PAGEVIEW_TYPES = pa.schema([("website_pageview_id", pa.int64()), ("created_at", pa.timestamp("us")),
                             ("website_session_id", pa.int64()), ("pageview_url", pa.string())])
@@ -117,3 +118,19 @@ def test_daily_channel_sessions_over_batches(spark, scratch):
     day = T0.date()
     assert got == {(day, "paid_nonbrand"): (1, 1), (day, "direct_type_in"): (0, 1),
                    (day + dt.timedelta(days=1), "organic search"): (1, 0), (day, None): (1, 0)}
+
+
+def test_long_stream_keeps_few_versions(spark, scratch):
+    src, out = f"{scratch}/pageviews", f"{scratch}/job"
+    for i in range(6):
+        _drop(src, f"b{i}", _pageviews((i, 10 * i + 1, "/home")), PAGEVIEW_TYPES)
+    landing_bounce.run(spark, src, out, max_files_per_trigger=1)
+    table = VersionedTable(spark, f"{out}/result", landing_bounce.RESULT_SCHEMA)
+    first_run = table.versions()
+    assert first_run == [3, 4, 5]
+    # A second run removes only versions it wrote itself.
+    for i in range(6, 8):
+        _drop(src, f"b{i}", _pageviews((i, 10 * i + 1, "/home")), PAGEVIEW_TYPES)
+    landing_bounce.run(spark, src, out, max_files_per_trigger=1)
+    assert table.versions() == [3, 4, 5, 6, 7]
+    assert _bounce(spark, out) == {"/home": (8, 8)}
