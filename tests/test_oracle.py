@@ -40,7 +40,7 @@ def _run(spark, module_name, name, data_dir, scratch):
 
 
 def test_every_report_is_covered():
-    assert len(CASES) >= 95
+    assert len(CASES) >= 105
 
 
 @pytest.mark.parametrize("module_name,name", CASES)
