@@ -11,8 +11,8 @@ from clickcart.operators import funnels as fn
 from clickcart.operators import paths as pt
 from clickcart.operators.sessions import order_rollup
 from clickcart.plans.common import SESSION_ID, month_grain, tables
-from clickcart.plans.funnels import (BILLING_2, CART, PRODUCT_ONE, PRODUCT_TWO, PRODUCTS,
-                                     SHIPPING, THANK_YOU)
+from clickcart.plans.funnels import (BILLING_2, CART, PRODUCT_ONE, PRODUCT_PAGES, PRODUCT_TWO,
+                                     PRODUCTS, SHIPPING, THANK_YOU)
 
 PAGEVIEW_ID = "website_pageview_id"
 URL = "pageview_url"
@@ -351,3 +351,37 @@ LEFT JOIN clicked c ON c.yr = a.yr AND c.mo = a.mo AND c.website_session_id = a.
 LEFT JOIN shop_orders o ON o.website_session_id = a.website_session_id
 GROUP BY 1, 2
 """
+
+
+def monthly_product_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of pageview and product page, over the whole history: sessions that
+    viewed the page that month, their orders of any product, and the ratio.
+
+    Follows each product page's pull after launches and price changes. A
+    session that views a page twice in a month counts once; one viewing it in
+    two months counts in both.
+    """
+    t = tables(spark, data_dir)
+    viewers = (t.pageviews.where(F.col(URL).isin(*PRODUCT_PAGES))
+               .select(*month_grain(), URL, SESSION_ID).distinct())
+    return (viewers.join(order_rollup(t.orders).select(SESSION_ID, "orders"), SESSION_ID, "left")
+            .groupBy("yr", "mo", URL)
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.coalesce(F.sum("orders"), F.lit(0).cast("bigint")).alias("orders"))
+            .withColumn("viewed_product_to_order_rate", ratio("orders", "sessions")))
+
+
+MONTHLY_PRODUCT_PAGE_CONVERSION_SQL = """
+WITH v AS (
+  SELECT DISTINCT CAST(year(created_at) AS INT) AS yr, CAST(month(created_at) AS INT) AS mo,
+         pageview_url, website_session_id
+  FROM website_pageviews
+  WHERE pageview_url IN ('/the-classic-cuddle-bear', '/the-sweetheart-bunny', '/the-party-panda',
+                         '/the-pocket-koala')),
+o AS (SELECT website_session_id, COUNT(*) AS orders FROM shop_orders GROUP BY 1)
+SELECT v.yr, v.mo, v.pageview_url, COUNT(*) AS sessions,
+       CAST(COALESCE(SUM(o.orders), 0) AS BIGINT) AS orders,
+       COALESCE(SUM(o.orders), 0)::DOUBLE / COUNT(*) AS viewed_product_to_order_rate
+FROM v LEFT JOIN o ON o.website_session_id = v.website_session_id
+GROUP BY 1, 2, 3
+"""
