@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 import oracle
@@ -26,3 +28,11 @@ def test_run_writes_the_report(spark, scratch):
 def test_unknown_report_is_refused():
     with pytest.raises(SystemExit):
         cli.main(["run", "trends.no_such_report", "/nowhere"])
+
+
+def test_out_dir_only_for_jobs_that_write(spark, scratch):
+    data = oracle.scale_dir("sf0.01")
+    with pytest.raises(SystemExit):
+        cli.main(["run", "trends.monthly_volume", data, "--out-dir", scratch])
+    assert cli.main(["run", "facts.daily_shop_kpis", data, "--out-dir", scratch]) == 0
+    assert os.listdir(scratch)
