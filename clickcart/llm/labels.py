@@ -1,7 +1,8 @@
-"""Bounded samples of labelled documents to fit models on."""
+"""Bounded samples of labelled documents, and what models fitted on them share."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
     if share < 1:
         clean = clean.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003))
     return documents.select("doc_id", "text").join(F.broadcast(clean), "doc_id").select("text", "label")
+
+
+def calibrated(z: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and offset of a ridge logistic regression of ``y`` on ``z``, by Newton steps."""
+    spread = max(float(np.median(np.abs(z))), 1e-9)
+    design = np.column_stack([np.clip(z / spread, -10, 10), np.ones(len(z))])
+    weights, ridge = np.zeros(2), np.diag([1.0, 0.0])
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-design @ weights))
+        curve = (design * (p * (1 - p))[:, None]).T @ design + ridge + 1e-9 * np.eye(2)
+        move = np.linalg.solve(curve, design.T @ (y - p) - ridge @ weights)
+        weights = weights + np.clip(move, -5, 5)
+        if np.abs(move).max() < 1e-8:
+            break
+    return max(float(weights[0]), 0.0) / spread, float(weights[1])
