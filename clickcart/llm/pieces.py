@@ -11,12 +11,14 @@ every word to be sent to its key and back.
 from __future__ import annotations
 
 import re
+from array import array
 from itertools import chain
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import Column
 
-from clickcart.llm.text import python_column, text_column
+from clickcart.llm.text import batch_column
 
 MARKER = "▁"
 MARKED_WORD = re.compile(" *[^ ]+| +")
@@ -25,8 +27,12 @@ MARKED_WORD = re.compile(" *[^ ]+| +")
 TABLE_WORDS = 400_000
 
 
-class WordTable(dict):
-    """Ids of each distinct marked word, keyed by the word without its first marker."""
+class WordTable:
+    """Ids of each distinct marked word, keyed by the word without its first marker.
+
+    Ids are kept as the bytes of 32-bit integers, which join without a number
+    object for each id. The table starts anew when it holds ``most`` words.
+    """
 
     def __init__(self, model: bytes, most: int = TABLE_WORDS):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -34,24 +40,32 @@ class WordTable(dict):
                for i in range(self.processor.get_piece_size())):
             raise ValueError("a piece of this model crosses a space marker")
         self.most = most
-
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= self.most:
-            self.clear()
+        self.ids: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.ids) > self.most:
+            self.ids.clear()
+        new = [w for w in words if w not in self.ids]
+        for word, ids in zip(new, self.processor.encode(new, num_threads=1)):
+            self.ids[word] = array("i", ids).tobytes()
         # The library puts one marker before a text, but returns nothing for an empty one.
-        ids = self.processor.encode(word) if word else [self.processor.piece_to_id(MARKER)]
-        self[word] = ids
-        return ids
+        self.ids[""] = array("i", [self.processor.piece_to_id(MARKER)]).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        words = [marked_words(t) for t in texts]
+        self.learn(set(chain.from_iterable(words)))
+        return [np.frombuffer(b"".join(map(self.ids.__getitem__, w)), dtype=np.int32) for w in words]
+
 
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        text = text.replace(MARKER, " ")
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            words = [w[1:] for w in MARKED_WORD.findall(" " + text)]
-        else:
-            words = text.split(" ")
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+def marked_words(text: str) -> list[str]:
+    """The words of a text with the spaces before them, less the first space."""
+    if not text:
+        return []
+    text = text.replace(MARKER, " ")
+    if "  " in text or text[0] == " " or text[-1] == " ":
+        return [w[1:] for w in MARKED_WORD.findall(" " + text)]
+    return text.split(" ")
 
 
 def read_model(path: str) -> bytes:
@@ -68,15 +82,15 @@ def encoded(model: bytes, text: str | Column = "text") -> Column:
     """
     def encoder():
         table = WordTable(model)
-        return lambda text: table.encode(text.decode("utf-8", "replace"))
+        return lambda texts: table.encode([t.decode("utf-8", "replace") for t in texts])
 
-    return text_column(encoder, "array<int>", text)
+    return batch_column(encoder, "array<int>", text, empty=b"")
 
 
 def decoded(model: bytes, ids: str | Column) -> Column:
     """The text that the library decodes from each array of ids; empty for null or no ids."""
     def decoder():
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return lambda ids: processor.decode(ids) if ids else ""
+        return lambda rows: processor.decode(rows, num_threads=1)
 
-    return python_column(decoder, "string", ids)
+    return batch_column(decoder, "string", ids, empty=[])

@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.llm.labels import TRAINING_ROWS, labelled_sample
-from clickcart.llm.text import text_column, text_stats
+from clickcart.llm.labels import TRAINING_ROWS, calibrated, labelled_sample
+from clickcart.llm.text import batch_column, text_column, text_stats
 
 # Pull of each class covariance towards its diagonal, and the floor of a variance.
 SHRINKAGE = 0.2
@@ -99,21 +99,6 @@ def fit_discriminant(stats: np.ndarray, labels: np.ndarray,
     return Discriminant(prior, raw.means, raw.factors, raw.log_dets, slope, offset)
 
 
-def calibrated(z: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of a ridge logistic regression of ``y`` on ``z``, by Newton steps."""
-    spread = max(float(np.median(np.abs(z))), 1e-9)
-    design = np.column_stack([np.clip(z / spread, -10, 10), np.ones(len(z))])
-    weights, ridge = np.zeros(2), np.diag([1.0, 0.0])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-design @ weights))
-        curve = (design * (p * (1 - p))[:, None]).T @ design + ridge + 1e-9 * np.eye(2)
-        move = np.linalg.solve(curve, design.T @ (y - p) - ridge @ weights)
-        weights = weights + np.clip(move, -5, 5)
-        if np.abs(move).max() < 1e-8:
-            break
-    return max(float(weights[0]), 0.0) / spread, float(weights[1])
-
-
 def learn_quality(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                   max_rows: int = TRAINING_ROWS) -> Discriminant:
     """Fit the classifier on about ``max_rows`` labelled documents (see labelled_sample)."""
@@ -129,9 +114,9 @@ def quality_score(model: Discriminant) -> Column:
     Null and empty texts are scored as texts without words.
     """
     def scorer():
-        return lambda text: float(model.score(np.array([text_stats(text)]))[0])
+        return lambda texts: model.score(np.array([text_stats(t) for t in texts]))
 
-    return text_column(scorer, "double")
+    return batch_column(scorer, "double", "text", empty=b"")
 
 
 def keep_good(documents: DataFrame, model: Discriminant, least: float) -> DataFrame:

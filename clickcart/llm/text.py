@@ -24,6 +24,9 @@ LOWER = bytes(range(97, 123))
 DIGITS = b"0123456789"
 NON_ASCII = bytes(range(128, 256))
 
+# Values that are converted to Python objects at a time.
+SLICE_ROWS = 256
+
 TEXT_STATS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, n_distinct_words bigint, n_upper bigint, n_digits bigint, "
@@ -31,36 +34,56 @@ TEXT_STATS = (
 )
 
 
-def python_column(make: Callable[[], Callable[[Any], Any]], returns: str,
-                  column: str | Column, empty: Any = None) -> Column:
-    """A column computed from each value of ``column`` by Python, in Arrow batches.
+def python_values(values: pa.Array) -> list:
+    """An Arrow array's values: texts as UTF-8 bytes, and arrays of numbers as lists."""
+    if pa.types.is_string(values.type):
+        values = values.cast(pa.binary())
+    if pa.types.is_list(values.type) and pa.types.is_integer(values.type.value_type):
+        numbers, ends = values.values.to_numpy(), values.offsets.to_numpy()
+        rows = [numbers[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
+        return [r if v else None for r, v in zip(rows, values.is_valid().to_numpy(False))]
+    return values.to_pylist()
 
-    ``make`` runs once per task and returns the function applied to each value,
-    so models are loaded once; nulls are replaced by ``empty`` first. A struct
-    result is given as a tuple in field order. The column counts as
-    non-deterministic, which keeps Spark from computing it twice when a later
-    filter or column uses it.
+
+def batch_column(make: Callable[[], Callable[[list], Any]], returns: str,
+                 column: str | Column, empty: Any = None) -> Column:
+    """A column computed by Python from slices of ``column``, received in Arrow batches.
+
+    ``make`` runs once per task, so models are loaded once. It returns the
+    function applied to each list of values, in which nulls are replaced by
+    ``empty``; that gives a value per value, structs as tuples in field order.
+    The column counts as non-deterministic, which keeps Spark from computing it
+    twice when a later filter or column uses it.
     """
     kind = _parse_datatype_string(returns)
     arrow = to_arrow_type(kind)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = make()
-        for values in batches:
-            if pa.types.is_string(values.type):
-                values = values.cast(pa.binary())
-            rows = [convert(empty if v is None else v) for v in values.to_pylist()]
-            if pa.types.is_struct(arrow):
-                fields = [arrow.field(i) for i in range(arrow.num_fields)]
-                columns = zip(*rows) if rows else [[] for _ in fields]
-                yield pa.StructArray.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
-            else:
-                yield pa.array(rows, arrow)
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                values = python_values(batch.slice(start, SLICE_ROWS))
+                rows = convert([empty if v is None else v for v in values])
+                if pa.types.is_struct(arrow):
+                    fields = [arrow.field(i) for i in range(arrow.num_fields)]
+                    yield pa.StructArray.from_arrays(
+                        [pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], fields=fields)
+                else:
+                    yield pa.array(rows, arrow)
 
     return F.arrow_udf(run, kind).asNondeterministic()(column)
 
 
+def python_column(make: Callable[[], Callable[[Any], Any]], returns: str,
+                  column: str | Column, empty: Any = None) -> Column:
+    """A batch_column whose function takes one value at a time."""
+    def make_batch():
+        convert = make()
+        return lambda values: [convert(v) for v in values]
+
+    return batch_column(make_batch, returns, column, empty)
+
+
 def text_column(make: Callable[[], Callable[[bytes], Any]], returns: str,
                 column: str | Column = "text") -> Column:
     """A python_column over the UTF-8 bytes of each whole text; a null text counts as empty."""
