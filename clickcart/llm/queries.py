@@ -11,12 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcart.llm import lines, mixing, pieces, quality, rules
+from clickcart.llm import credentials, embeddings, lines, mixing, pieces, quality, rules, toxicity
 from clickcart.llm.labels import fold
+from clickcart.llm.near_duplicates import near_duplicate_groups
 from clickcart.sources.tables import table_path
 
 # The least quality score of a document that counts as good.
 GOOD_SCORE = 0.7
+# The least toxicity score of a document that counts as toxic.
+TOXIC_SCORE = 0.5
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -73,3 +76,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mixing.with_copies(documents).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; labels of fold 0 of 5 are held out from learning."""
+    documents = read(spark, data_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = toxicity.learn_toxic_words(documents, read(spark, data_dir, "labels"), ~held_out)
+    return (documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                             toxicity.toxicity_score(model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, and whether it is the one to keep."""
+    groups = near_duplicate_groups(read(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linked vectors of every vector, and whether it is the one to keep."""
+    groups = embeddings.near_vector_groups(read(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of secrets in every document, and a digest of those that fixed patterns find."""
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
+    found = credentials.secrets_found(read(spark, data_dir, "documents").select("doc_id", "text"))
+    fixed = credentials.KINDS[:3]
+    return found.select("doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in fixed),
+                        digest(credentials.joined_spans(of(*fixed))).alias("base_sha256"),
+                        credentials.joined_spans(F.col("secrets")).alias("spans"))
