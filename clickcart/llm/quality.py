@@ -121,6 +121,5 @@ def quality_score(model: Discriminant) -> Column:
 
 def keep_good(documents: DataFrame, model: Discriminant, least: float) -> DataFrame:
     """The documents that score at least ``least``, with the columns they came with."""
-    columns = documents.columns
-    return (documents.select(*columns, quality_score(model).alias(f"_score_{len(columns)}"))
-            .where(F.col(f"_score_{len(columns)}") >= least).select(*columns))
+    scored = documents.select(F.struct("*").alias("row"), quality_score(model).alias("score"))
+    return scored.where(F.col("score") >= least).select("row.*")

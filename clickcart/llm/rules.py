@@ -27,7 +27,7 @@ MOST_REPEATED_PERCENT = 50
 MOST_CONDITIONS = 4
 MOST_RULES = 12
 THRESHOLDS = 32
-LEAST_PRECISION = 0.9
+LEAST_PRECISION = 0.8
 
 
 @dataclass(frozen=True)
@@ -126,8 +126,8 @@ def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray) -> list[Rule]:
             break
         held = part(prune)
         rule = max(shorter, key=lambda r: precision(r, held, bad[prune]))
-        hits = covered(rule, rows, len(bad)) & left
-        if precision(rule, held, bad[prune]) < LEAST_PRECISION or not hits.any():
+        seen, hits = covered(rule, held, len(prune)), covered(rule, rows, len(bad)) & left
+        if not seen.any() or bad[prune][seen].mean() < LEAST_PRECISION:
             break
         learned.append(rule)
         left &= ~hits
