@@ -2,7 +2,8 @@
 
 A word's score is the log-odds of seeing it in toxic rather than other
 documents, under a Dirichlet prior that follows the words' overall frequencies.
-A word counts once per document, as its repetitions say little more. Only words that stand out clearly keep a score, and all others share one small
+A word counts once per document, as its repetitions say little more. As words
+inflect, their beginnings are scored like words. Only words that stand out clearly keep a score, and all others share one small
 negative score. A linear scan finds every segment of a text whose total score
 cannot be raised by extending or splitting it. By extreme-value theory the best
 segment of ``n`` unsuspicious words exceeds a total ``s`` with a chance that
@@ -25,18 +26,30 @@ from clickcart.llm.text import text_column
 
 TOKEN = re.compile(r"\w+")
 
+# Letters of the word beginnings that are scored; a beginning ends in BEGINNING.
+BEGINNINGS = (4, 5, 6)
+BEGINNING = "-"
+
 # Weight of the prior as a share of all counts, the standard errors by which a
-# word must stand out, and the number of words that shorter texts count as.
+# word must stand out, also as a share of those of the clearest word (copies of
+# documents make all words seem better founded, the more so the larger the
+# sample), and the number of words that shorter texts count as.
 PRIOR_SHARE = 0.05
-LEAST_DEVIATION = 4.0
+LEAST_DEVIATION = 3.0
+LEAST_OF_CLEAREST = 1 / 3
 SHORTEST = 50
 
 PASSAGES = "array<struct<start: int, end: int, excess: double>>"
 
 
+def forms(word: str) -> list[str]:
+    """A word and its beginnings."""
+    return [word, *(word[:n] + BEGINNING for n in BEGINNINGS if n <= len(word))]
+
+
 @dataclass(frozen=True)
 class ToxicWords:
-    """Scores of the words that stand out, the score of any other word, and the curve."""
+    """Scores of the words and beginnings that stand out, of any other word, and the curve."""
 
     scores: dict[str, float]
     other: float
@@ -46,7 +59,8 @@ class ToxicWords:
     def segments(self, text: str) -> tuple[list[tuple[int, int, float]], int]:
         """Maximal segments as (first word, last word, excess), and the number of words."""
         words = TOKEN.findall(text.lower())
-        hits = [(i, self.scores[w]) for i, w in enumerate(words) if w in self.scores]
+        known = {w: max((self.scores[f] for f in forms(w) if f in self.scores), default=None) for w in set(words)}
+        hits = [(i, known[w]) for i, w in enumerate(words) if known[w] is not None]
         chance = log(max(len(words), SHORTEST))
         return [(a, b, s - chance) for a, b, s in maximal_segments(hits, self.other)], len(words)
 
@@ -97,9 +111,11 @@ def learn_toxic_words(documents: DataFrame, labels: DataFrame, learn_from: Colum
     document gets the share of toxic labels (one half without labels).
     """
     sample = labelled_sample(documents, labels, "toxic", learn_from, max_rows)
-    tokens = text_column(
-        lambda: lambda text: sorted(set(TOKEN.findall(text.decode("utf-8", "replace").lower()))),
-        "array<string>")
+    def all_forms(text: bytes) -> list[str]:
+        words = set(TOKEN.findall(text.decode("utf-8", "replace").lower()))
+        return sorted({f for w in words for f in forms(w)})
+
+    tokens = text_column(lambda: all_forms, "array<string>")
     toxic, clean = (F.sum(F.when(F.col("label") == k, 1).otherwise(0)) for k in (1, 0))
     counts = (sample.select("label", tokens.alias("words")).select("label", F.explode("words").alias("word"))
               .groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean"))).checkpoint()
@@ -119,7 +135,9 @@ def learn_toxic_words(documents: DataFrame, labels: DataFrame, learn_from: Colum
 
     deviation = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     scored = counts.withColumn("score", log_odds("toxic", n_toxic) - log_odds("clean", n_clean))
-    words = scored.where(F.col("score") >= LEAST_DEVIATION * deviation).collect()
+    words = scored.withColumn("z", F.col("score") / deviation).where(F.col("z") >= LEAST_DEVIATION).collect()
+    clearest = max((w.z for w in words), default=0.0)
+    words = [w for w in words if w.z >= LEAST_OF_CLEAREST * clearest]
     # How much rarer all other words are in toxic documents: each one's small negative score.
     other = log((n_toxic - sum(w.toxic for w in words) + 1) / (n_toxic + 1)
                 / ((n_clean - sum(w.clean for w in words) + 1) / (n_clean + 1)))
