@@ -50,15 +50,14 @@ def landing_pages(pageviews: DataFrame, qualifies: Column | None = None,
     flag always looks at every pageview of the session. ``sessions`` (any frame
     with ``website_session_id``) limits the result to those sessions, and
     ``keep`` to the listed landing pages. Sessions without a qualifying
-    pageview drop out.
+    pageview drop out. Pageviews are aggregated before they meet ``sessions``,
+    so a session with very many of them reaches the join as one row.
 
     Columns: website_session_id, landing_page, pageviews_min_id,
     pageviews_max_id, bounced (bool).
     """
     pv = pageviews.select(SESSION_ID, PAGEVIEW_ID, URL,
                           (qualifies if qualifies is not None else F.lit(True)).alias("_q"))
-    if sessions is not None:
-        pv = pv.join(sessions.select(SESSION_ID), SESSION_ID, "left_semi")
     per_session = pv.groupBy(SESSION_ID).agg(
         F.min_by(URL, F.when(F.col("_q"), F.col(PAGEVIEW_ID))).alias("landing_page"),
         F.max(F.col("_q").cast("int")).alias("_has_landing"),
@@ -66,6 +65,8 @@ def landing_pages(pageviews: DataFrame, qualifies: Column | None = None,
         F.max(PAGEVIEW_ID).alias("pageviews_max_id"),
     )
     out = per_session.where(F.col("_has_landing") == 1).drop("_has_landing")
+    if sessions is not None:
+        out = out.join(sessions.select(SESSION_ID), SESSION_ID, "left_semi")
     if keep is not None:
         out = out.where(F.col("landing_page").isin(*keep))
     return out.withColumn("bounced", F.col("pageviews_min_id") == F.col("pageviews_max_id"))
@@ -110,7 +111,7 @@ def landing_conversion(landings: DataFrame, orders: DataFrame) -> DataFrame:
 def last_session_seeing(sessions: DataFrame, pageviews: DataFrame, url: str,
                         name: str) -> DataFrame:
     """One row: the highest session id among ``sessions`` that viewed ``url`` at any time."""
-    viewers = pageviews.where(F.col(URL) == url).select(SESSION_ID)
+    viewers = pageviews.where(F.col(URL) == url).select(SESSION_ID).distinct()
     return (sessions.select(SESSION_ID).join(viewers, SESSION_ID, "left_semi")
             .agg(F.max(SESSION_ID).alias(name)))
 

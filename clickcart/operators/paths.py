@@ -6,9 +6,9 @@ quadratic self-joins:
 
 * "anything later" compares the anchor id with the session's highest id or
   with the highest id of each step URL, both plain map-side aggregates;
-* "the next page" joins anchors to the session's pageviews with a higher id as
-  an *inner* equi-join (so adaptive execution can split a session that holds
-  a large share of all pageviews into several tasks), keeps the lowest id per
+* "the next page" joins anchors to the session's pageviews with a higher id,
+  with a session's pageviews dealt to several tasks so that one that holds a
+  large share of them does not wait for one task, keeps the lowest id per
   anchor with a partial aggregate, and left-joins the result back to the
   anchors for those that end their session;
 * only reports whose output *is* the (anchor, later pageview) pairs build them.
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions.columns import col, flag
+from clickcart.operators.spread import spread_join
 
 SESSION_ID = "website_session_id"
 PAGEVIEW_ID = "website_pageview_id"
@@ -48,14 +49,12 @@ def next_page(pageviews: DataFrame, anchor_rows: DataFrame,
 
     ``anchor_rows`` has ``anchor_id`` and ``keys`` (which include the session id).
     """
-    later = (anchor_rows.alias("a")
-             .join(pageviews.select(SESSION_ID, PAGEVIEW_ID, URL).alias("p"),
-                   (F.col(f"a.{SESSION_ID}") == F.col(f"p.{SESSION_ID}"))
-                   & (F.col(f"p.{PAGEVIEW_ID}") > F.col("a.anchor_id")),
-                   "inner")
-             .groupBy(*[F.col(f"a.{k}").alias(k) for k in keys])
-             .agg(F.min_by(F.col(f"p.{URL}"), F.col(f"p.{PAGEVIEW_ID}")).alias("next_pageview_url"),
-                  F.min(F.col(f"p.{PAGEVIEW_ID}")).alias("next_pageview_id")))
+    later = (spread_join(pageviews.select(SESSION_ID, PAGEVIEW_ID, URL),
+                         anchor_rows.select(*keys, "anchor_id"), SESSION_ID, by=PAGEVIEW_ID)
+             .where(F.col(PAGEVIEW_ID) > F.col("anchor_id"))
+             .groupBy(*keys)
+             .agg(F.min_by(URL, PAGEVIEW_ID).alias("next_pageview_url"),
+                  F.min(PAGEVIEW_ID).alias("next_pageview_id")))
     return anchor_rows.join(later, list(keys), "left")
 
 

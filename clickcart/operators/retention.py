@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcart.operators.spread import spread_join
+
 SESSION_ID = "website_session_id"
 
 
@@ -53,75 +55,58 @@ def days_to_first_repeat(new: DataFrame, repeat: DataFrame) -> DataFrame:
     """Calendar days from each new session to the earliest created_at of its repeats.
 
     A repeat follows a new session when its id is higher. New sessions without
-    repeats are absent. Users with one new session (the usual case) take an
-    inner equi-join on user with the id condition and a partial aggregate,
-    which adaptive execution can split for a user with many repeats. Users with
-    several new sessions go through ``earliest_after`` instead, so a user with
-    k new and m repeat sessions never builds k * m rows.
+    repeats are absent.
     """
-    n = new.select("user_id", F.col(SESSION_ID).alias("new_session_id"),
-                   F.col("created_at").alias("new_at"))
-    r = repeat.select("user_id", F.col(SESSION_ID).alias("r_id"), F.col("created_at").alias("r_at"))
-    per_user = n.groupBy("user_id").agg(F.count(F.lit(1)).alias("_new"))
-    single = per_user.where(F.col("_new") == 1).select("user_id")
-    several = per_user.where(F.col("_new") > 1).select("user_id")
-
-    n1 = n.join(single, "user_id", "left_semi")
-    r1 = (r.join(single, "user_id", "left_semi")
-          .withColumnRenamed("user_id", "r_user"))
-    first_single = (n1.join(r1, (n1.user_id == r1.r_user) & (r1.r_id > n1.new_session_id),
-                            "inner")
-                    .groupBy("user_id", "new_session_id", "new_at")
-                    .agg(F.min("r_at").alias("first_repeat_at")))
-    first_several = earliest_after(n.join(several, "user_id", "left_semi"),
-                                   r.join(several, "user_id", "left_semi"))
-    first = first_single.unionByName(first_several)
+    first = earliest_after(
+        new.select("user_id", F.col(SESSION_ID).alias("new_session_id"), F.col("created_at").alias("new_at")),
+        repeat.select("user_id", F.col(SESSION_ID).alias("r_id"), F.col("created_at").alias("r_at")))
     return first.select("user_id", "new_session_id",
                         F.datediff(F.to_date("first_repeat_at"), F.to_date("new_at"))
                         .alias("days_first_to_second_session"))
 
 
-# Levels of the dyadic id blocks: level L splits the ids into blocks of 2**L
-# consecutive values; 64 levels cover every bigint.
-ID_LEVELS = 64
+# A bigint is read as this many digits of eight bits.
+ID_DIGITS = 8
 
 
 def earliest_after(new: DataFrame, repeat: DataFrame) -> DataFrame:
     """For each (user_id, new_session_id, new_at), the least r_at of the user's
     rows (user_id, r_id, r_at) with r_id above new_session_id; absent when none.
 
-    Block b of level L holds the ids whose ``id >> L`` is b. The ids above n
-    fall into exactly one block per level L where ``n >> L`` is even, namely
-    block ``(n >> L) + 1``: its ids share n's bits above L and have bit L set
-    where n has it clear. (At level 63, for a negative n, block 0 holds every
-    id that is not negative.) So each repeat adds its r_at to the minimum of
-    its 64 blocks, each new session looks up at most 64 blocks, and the answer
-    is the least of those minimums. Every step is an aggregate or an equi-join
-    on (user, level, block), so no pairs are built and a user with many rows is
-    spread over many keys.
+    A higher id agrees with a lower one in its leading digits up to one place,
+    where its digit is higher. So each repeat adds its r_at to the minimum of
+    its leading digits and next digit at each of the 8 places, and each new
+    session looks up, for each place, the minimums of its own leading digits
+    with a higher next digit. No pairs are built: a user's sessions are spread
+    over many keys, and a lookup meets at most 255 minimums a place.
     """
-    levels = F.explode(F.sequence(F.lit(0), F.lit(ID_LEVELS - 1))).alias("lvl")
-    blocks = (repeat.select("user_id", "r_id", "r_at", levels)
-              .groupBy("user_id", "lvl", F.expr("shiftright(r_id, lvl)").alias("blk"))
-              .agg(F.min("r_at").alias("block_first_at")))
-    prefix = F.expr("shiftright(new_session_id, lvl)")
-    above = ((prefix % 2 == 0) | ((F.col("lvl") == ID_LEVELS - 1) & (prefix == -1)))
-    cover = (new.select("user_id", "new_session_id", "new_at", levels)
-             .where(above)
-             .select("user_id", "new_session_id", "new_at", "lvl", (prefix + 1).alias("blk")))
-    return (cover.join(blocks, ["user_id", "lvl", "blk"], "inner")
+    places = F.explode(F.sequence(F.lit(0), F.lit(ID_DIGITS - 1))).alias("place")
+    top = F.col("place") == ID_DIGITS - 1
+
+    def digits(session: str) -> dict[str, Column]:
+        """Leading digits (none at the top place) and the next one, which has the sign there."""
+        shifted = F.expr(f"shiftright({session}, 8 * place)")
+        return {"leading": F.when(top, F.lit(0).cast("bigint")).otherwise(F.shiftright(shifted, 8)),
+                "next": F.when(top, shifted).otherwise(shifted.bitwiseAND(F.lit(255).cast("bigint")))}
+
+    firsts = (repeat.select("*", places).withColumns(digits("r_id"))
+              .groupBy("user_id", "place", "leading", F.col("next").alias("r_next"))
+              .agg(F.min("r_at").alias("first_at")))
+    lookups = new.select("*", places).withColumns(digits("new_session_id"))
+    return (lookups.join(firsts, ["user_id", "place", "leading"]).where("r_next > next")
             .groupBy("user_id", "new_session_id", "new_at")
-            .agg(F.min("block_first_at").alias("first_repeat_at")))
+            .agg(F.min("first_at").alias("first_repeat_at")))
 
 
 def repeat_histogram(new: DataFrame, repeat: DataFrame) -> DataFrame:
     """Cohort users by their number of distinct repeat sessions, zero included.
 
     A repeat counts when its id is above one of the user's new sessions, i.e.
-    above the user's lowest new-session id, so one aggregate per user suffices.
+    above the user's lowest new-session id. A user's repeats are dealt to several
+    tasks to be compared with it.
     """
     cohort = new.groupBy("user_id").agg(F.min(SESSION_ID).alias("first_new_id"))
-    counted = (cohort.join(repeat.select("user_id", SESSION_ID), "user_id", "inner")
+    counted = (spread_join(repeat.select("user_id", SESSION_ID), cohort, "user_id", by=SESSION_ID)
                .where(F.col(SESSION_ID) > F.col("first_new_id"))
                .groupBy("user_id")
                .agg(F.count(F.lit(1)).alias("repeat_sessions")))

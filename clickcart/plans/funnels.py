@@ -161,8 +161,7 @@ def landing_segment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = (t.sessions.where(_gsearch_nonbrand()
                                  & window_filter(ge="2012-06-19", le="2012-07-28"))
                 .select(SESSION_ID))
-    flags = fn.session_step_flags(t.pageviews.join(sessions, SESSION_ID, "left_semi"),
-                                  LANDING_STEPS)
+    flags = fn.session_step_flags(t.pageviews, LANDING_STEPS)
     joined = sessions.join(flags, SESSION_ID, "left").fillna(0, subset=list(LANDING_STEPS))
     segment = (F.when(F.col("saw_home") == 1, "saw_homepage")
                .when(F.col("saw_lander") == 1, "saw_custom_lander")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from clickcart.functions.columns import ratio, window_filter
 from clickcart.operators import landing as lp
+from clickcart.operators.landing import PAGEVIEW_ID
 from clickcart.operators.sessions import order_rollup
+from clickcart.operators.spread import spread_join
 from clickcart.plans.common import SESSION_ID, month_grain, tables
 
 LANDER = "/lander-1"
@@ -275,9 +277,15 @@ HOME_CUTOFF = "2012-06-14"
 
 
 def home_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions landing on '/home' among pageviews before 2012-06-14, with bounce flags."""
+    """Sessions landing on '/home' among pageviews before 2012-06-14, with bounce flags.
+
+    Only sessions with a pageview before that date are aggregated, over all of
+    their pageviews, as a later second page still cancels a bounce.
+    """
     pv = tables(spark, data_dir).pageviews
-    return lp.landing_pages(pv, window_filter(lt=HOME_CUTOFF), keep=[HOME])
+    early = pv.where(window_filter(lt=HOME_CUTOFF)).select(SESSION_ID).distinct()
+    return lp.landing_pages(spread_join(pv, early, SESSION_ID, PAGEVIEW_ID, "left_semi"),
+                            window_filter(lt=HOME_CUTOFF), keep=[HOME])
 
 
 def home_session_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:

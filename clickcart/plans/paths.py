@@ -173,16 +173,14 @@ def pages_after_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     row when some product-page view ends its session.
 
     The pages after any anchor of a session are the pages after its first
-    anchor, so only one anchor per session meets the pageviews.
+    anchor. A page was viewed after it if its highest pageview id in the session
+    is higher, so one row per session and page meets the anchors.
     """
     pv = tables(spark, data_dir).pageviews
     views = product_anchor_views(spark, data_dir)
     first = views.groupBy(SESSION_ID).agg(F.min("anchor_id").alias("anchor_id"))
-    later = (first.alias("a")
-             .join(pv.select(SESSION_ID, PAGEVIEW_ID, URL).alias("p"),
-                   (F.col(f"a.{SESSION_ID}") == F.col(f"p.{SESSION_ID}"))
-                   & (F.col(f"p.{PAGEVIEW_ID}") > F.col("a.anchor_id")), "inner")
-             .select(F.col(f"p.{URL}").alias(URL)))
+    last_views = pv.groupBy(SESSION_ID, URL).agg(F.max(PAGEVIEW_ID).alias("last_id"))
+    later = last_views.join(first, SESSION_ID).where("last_id > anchor_id").select(URL)
     last_anchor = views.groupBy(SESSION_ID).agg(F.max("anchor_id").alias("anchor_id"))
     ends = (pt.anchors_without_later(pv, last_anchor)
             .select(F.lit(None).cast("string").alias(URL)))

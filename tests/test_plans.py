@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import oracle
-from clickcart.plans import landing, retention, trends
+from clickcart.plans import funnels, landing, paths, retention, trends
 from clickcart.sources.tables import read_table
 
 READ_ONLY_MODULES = ["trends", "channels", "landing", "funnels", "paths", "products",
@@ -123,3 +123,34 @@ def test_ratio_never_divides_by_zero(spark):
     rows = (trends.monthly_conversion_rate(spark, oracle.scale_dir("odd"))
             .where(F.col("sessions") == 0).collect())
     assert all(r.conversion_rate is None for r in rows)
+
+
+def _raw_pageviews_by_session(plan: str) -> list[str]:
+    """Shuffles that send unaggregated pageviews to the one task of their session."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(website_session_id#" in line and "_part#" not in line:
+            below = next(x for x in lines[i + 1:] if "Aggregate" in x or "Scan parquet" in x or "Join" in x)
+            if "Scan parquet" in below and "website_pageviews" in below:
+                found.append(line)
+    return found
+
+
+@pytest.mark.parametrize("report", [
+    paths.next_page, paths.next_page_summary, paths.pages_after_anchor, landing.session_landing_pages,
+    landing.bounced_sessions, landing.landing_test_bounce, landing.landing_test_conversion,
+    landing.landing_test_lift, landing.bounce_rate, funnels.landing_funnel_counts])
+def test_a_busy_session_is_not_sent_to_one_task(spark, report):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(report(spark, oracle.scale_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "website_pageviews" in plan and _raw_pageviews_by_session(plan) == []
+
+
+def test_home_bounces_read_early_pageviews_to_pick_sessions(spark):
+    plan = _plan(landing.bounce_rate(spark, oracle.scale_dir("sf0.01")))
+    assert "PushedFilters: [IsNotNull(created_at), LessThan(created_at,2012-06-14T00:00" in plan
