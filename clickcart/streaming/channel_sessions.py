@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickcart.functions import channels as ch
 from clickcart.sources.tables import read_table_stream
 from clickcart.streaming.sink import VersionedTable
+from clickcart.streaming.start import start
 
 RESULT_SCHEMA = ("session_date date, channel_group string, new_sessions bigint, "
                  "repeat_sessions bigint")
@@ -38,15 +39,7 @@ def run(spark: SparkSession, sessions_path: str, out_dir: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge_replace(batch, KEYS, batch_id)
 
-    writer = (daily_channel_counts(sessions).writeStream
-              .outputMode("update")
-              .foreachBatch(merge)
-              .option("checkpointLocation", f"{out_dir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start(daily_channel_counts(sessions), merge, out_dir, "update", available_now)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:

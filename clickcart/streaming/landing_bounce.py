@@ -1,123 +1,66 @@
 """Bounce rate per landing page kept current from a pageview stream.
 
-Pageviews may arrive late and more than once. The state of a session is three
-values: its lowest pageview id, that pageview's URL (the landing page) and
-whether any other distinct pageview id was seen. This state merges
-associatively, so a replayed row changes nothing and a late row with a lower
-id moves the session to another landing page. Each change emits a retraction
-of the session's old (landing page, bounced) contribution and an insertion of
-the new one; the deltas are summed into a versioned landing-page table per
-micro-batch. State per session is constant in size and rows are consumed one
-at a time, so a session holding a large share of all pageviews never has to
-fit in memory at once.
-
-No built-in streaming operator can retract an earlier result, so the fold is
-a ``transformWithState`` processor. It keeps its state in the RocksDB state
-store (which that API requires, and which keeps large state off the JVM heap),
-and it works on rows rather than pandas frames, which costs far less per
-session.
+Pageviews may arrive late and more than once. Spark keeps three values per
+session: its lowest pageview id, that pageview's URL (the landing page) and its
+highest pageview id, which differs from the lowest once a second page was seen.
+Replayed rows change nothing, and a late row with a lower id moves the session
+to another landing page. The rows of a micro-batch are combined before they
+are shuffled, so a session with a large share of all pageviews costs no more
+than others.
+
+A changed session leaves the landing page it counted for and joins the new one.
+What it counted for is looked up in a log of changed sessions, one folder per
+micro-batch; a replayed micro-batch replaces its folder and looks up earlier
+ones only. The differences are added to a versioned table of landing pages.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.streaming.stateful_processor import (StatefulProcessor,
-                                                      StatefulProcessorHandle)
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcart.functions.columns import ratio
 from clickcart.sources.tables import read_table_stream
 from clickcart.streaming.sink import VersionedTable
+from clickcart.streaming.start import start
 
-# The per-session fold runs in Python workers; ship this module's code with the
-# processor so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "landing_page string, sessions long, bounced_sessions long"
-STATE_SCHEMA = StructType([StructField("min_id", LongType()),
-                           StructField("landing_page", StringType()),
-                           StructField("several", BooleanType())])
+SESSION_ID = "website_session_id"
 RESULT_SCHEMA = "landing_page string, sessions bigint, bounced_sessions bigint"
+LOG_SCHEMA = f"{SESSION_ID} bigint, landing_page string, bounced int, batch bigint"
+
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class LandingFold(StatefulProcessor):
-    """Folds a session's pageviews into (lowest id, its URL, more than one id seen)."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.session = handle.getValueState("session", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.session.get()  # one state lookup; None for a new session
-        if known is not None:
-            min_id, url, several = known
-            before = (url, 0 if several else 1)
-        else:
-            min_id, url, several, before = None, None, False, None
-        for row in rows:
-            pid = row.website_pageview_id
-            if min_id is None:
-                min_id, url = pid, row.pageview_url
-            elif pid != min_id:
-                several = True
-                if pid < min_id:
-                    min_id, url = pid, row.pageview_url
-        self.session.update((min_id, url, several))
-        after = (url, 0 if several else 1)
-        if before == after:
-            return iter(())
-        out = []
-        if before is not None:
-            out.append(Row(landing_page=before[0], sessions=-1, bounced_sessions=-before[1]))
-        out.append(Row(landing_page=after[0], sessions=1, bounced_sessions=after[1]))
-        return iter(out)
-
-    def close(self) -> None:
-        pass
-
-
-def landing_deltas(pageviews: DataFrame) -> DataFrame:
-    """Streaming per-session fold of pageviews into landing-page deltas."""
-    return (pageviews.select("website_session_id", "website_pageview_id", "pageview_url")
-            .groupBy("website_session_id")
-            .transformWithState(LandingFold(), DELTA_SCHEMA, "Append", "None"))
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Make new streams of this session keep state in RocksDB.
-
-    A stream restarted from a checkpoint keeps the provider its checkpoint
-    recorded, so this never changes the state format of an existing stream.
-    """
-    if spark.conf.get(STATE_STORE_CONF, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+def session_landings(pageviews: DataFrame) -> DataFrame:
+    """Landing page of each session and whether it saw one page only (``bounced``, 1 or 0)."""
+    page = F.col("website_pageview_id")
+    return (pageviews.groupBy(SESSION_ID)
+            .agg(F.min_by("pageview_url", page).alias("landing_page"),
+                 (F.min(page) == F.max(page)).cast("int").alias("bounced")))
+
+
+def landing_changes(log: DataFrame, batch_id: int) -> DataFrame:
+    """Sessions and bounces that a micro-batch adds to and takes from each landing page."""
+    new = log.where(F.col("batch") == batch_id)
+    earlier = (log.where(F.col("batch") < batch_id).join(new.select(SESSION_ID), SESSION_ID, "left_semi")
+               .groupBy(SESSION_ID).agg(F.max_by(F.struct("landing_page", "bounced"), "batch").alias("was"))
+               .select("was.*", F.lit(-1).alias("sign")))
+    return (new.select("landing_page", "bounced", F.lit(1).alias("sign")).unionByName(earlier)
+            .groupBy("landing_page")
+            .agg(F.sum("sign").alias("sessions"), F.sum(F.col("sign") * F.col("bounced")).alias("bounced_sessions")))
 
 
 def run(spark: SparkSession, pageviews_path: str, out_dir: str,
         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
-    use_rocksdb_state(spark)
     table = VersionedTable(spark, f"{out_dir}/result", RESULT_SCHEMA)
-    pageviews = read_table_stream(spark, pageviews_path, "website_pageviews",
-                                  max_files_per_trigger)
+    pageviews = read_table_stream(spark, pageviews_path, "website_pageviews", max_files_per_trigger)
+    log = f"{out_dir}/sessions"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_add(batch, ["landing_page"], ["sessions", "bounced_sessions"], batch_id)
-
-    writer = (landing_deltas(pageviews).writeStream
-              .foreachBatch(merge)
-              .option("checkpointLocation", f"{out_dir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        changes = landing_changes(spark.read.schema(LOG_SCHEMA).parquet(log), batch_id)
+        table.merge_add(changes, ["landing_page"], ["sessions", "bounced_sessions"], batch_id)
+
+    return start(session_landings(pageviews), merge, out_dir, "update", available_now)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:

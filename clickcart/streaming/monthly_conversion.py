@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clickcart.functions.columns import ratio
 from clickcart.sources.tables import read_table_stream
 from clickcart.streaming.sink import VersionedTable
+from clickcart.streaming.start import start
 
 RESULT_SCHEMA = "yr int, mo int, sessions bigint, orders bigint"
 
@@ -58,14 +59,7 @@ def run(spark: SparkSession, sessions_path: str, orders_path: str, out_dir: str,
                                                   F.sum("orders").alias("orders"))
         table.merge_add(per_month, ["yr", "mo"], ["sessions", "orders"], batch_id)
 
-    writer = (monthly_deltas(sessions, sessions_again, orders).writeStream
-              .foreachBatch(merge)
-              .option("checkpointLocation", f"{out_dir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start(monthly_deltas(sessions, sessions_again, orders), merge, out_dir, available_now=available_now)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ version, and rerunning the same merge rewrites the same version number with
 the same content. Streaming sinks use the micro-batch id as the version, so a
 replayed batch is merged onto the same base as the first attempt.
 
+New rows are read once per merge, so a micro-batch is not computed again.
 Keys are compared null-safely, so a NULL key (an unclassified channel, a
 missing landing page) is a group like any other.
 """
@@ -97,9 +98,11 @@ class VersionedTable:
     def merge_replace(self, updates: DataFrame, keys: Sequence[str], version: int) -> None:
         """Write ``version``: the rows of ``updates`` replace base rows with equal keys."""
         base = self._base(version)
-        cond = [base[k].eqNullSafe(updates[k]) for k in keys]
-        kept = base.join(updates.select(*keys), cond, "left_anti")
-        self.write(kept.unionByName(updates.select(*base.columns)), version)
+        both = base.withColumn("_new", F.lit(0)).unionByName(
+            updates.select(*base.columns).withColumn("_new", F.lit(1)))
+        values = F.struct(*(c for c in base.columns if c not in keys))
+        merged = both.groupBy(*keys).agg(F.max_by(values, "_new").alias("_row"))
+        self.write(merged.select(*keys, "_row.*").select(*base.columns), version)
 
     def merge_add(self, deltas: DataFrame, keys: Sequence[str], values: Sequence[str],
                   version: int) -> None:
