@@ -9,12 +9,13 @@ For every table:
   invalid, since there is no telling which one is right;
 * rows that only name an unknown parent stay valid.
 
-The classification is one aggregation over all columns (which folds copies
-map-side) and one over the id (which counts versions), joined back on the id.
-The classified distinct rows are written once to a staging folder, which cuts
-the lineage; the clean table, the quarantine and the counts are all read from
-that staging copy. Every output is replaced, never appended, so rerunning a
-load -- also after a stop half-way -- leaves the same outputs.
+The classification is one aggregation per id, which folds copies before the
+shuffle and compares the least with the greatest row of an id. Its rows are
+written once to a staging folder, which cuts the lineage; the clean table and the
+counts are read from there. The quarantine holds every invalid input row as it
+came, found by joining the invalid ids, which are few, with the input. Every
+output is replaced, never appended, so rerunning a load -- also after a stop
+half-way -- leaves the same outputs.
 """
 
 from __future__ import annotations
@@ -36,40 +37,36 @@ RENTAL_REQUIRED: dict[str, list[str]] = {table: [] for table in RENTAL_SCHEMAS}
 
 
 def classify(raw: DataFrame, key: str, required: Sequence[str] = ()) -> DataFrame:
-    """Distinct rows with ``copies`` (input rows they stand for) and ``reason``
-    (NULL for valid rows)."""
-    cols = raw.columns
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    versions = (distinct_rows.where(F.col(key).isNotNull())
-                .groupBy(key).agg(F.count(F.lit(1)).alias("_versions")))
-    joined = distinct_rows.join(versions, key, "left")
-    reason = F.when(F.col(key).isNull(), F.lit(f"null {key}"))
+    """One row per id: a ``row`` of it, the number of ``copies`` and the ``reason`` it is
+    invalid for (NULL for valid ids)."""
+    row = F.struct(*raw.columns)
+    ids = raw.groupBy(F.col(key).alias("id")).agg(
+        F.min(row).alias("row"), F.max(row).alias("_other"), F.count("*").alias("copies"))
+    reason = (F.when(F.col("id").isNull(), f"null {key}")
+              .when(F.col("row") != F.col("_other"), f"conflicting rows for one {key}"))
     for c in required:
-        reason = reason.when(F.col(c).isNull(), F.lit(f"null {c}"))
-    reason = reason.when(F.col("_versions") > 1, F.lit(f"conflicting rows for one {key}"))
-    return joined.select(*cols, "copies", reason.alias("reason"))
+        reason = reason.when(F.col(f"row.{c}").isNull(), f"null {c}")
+    return ids.select("id", "row", "copies", reason.alias("reason"))
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str, out_dir: str,
                required: Sequence[str] = ()) -> dict:
     """Classify, stage and write one table; returns its counts."""
-    raw = read_table(spark, data_dir, table)
+    raw, key = read_table(spark, data_dir, table), key_column(table)
     staging = f"{out_dir}/staging/{table}"
-    classify(raw, key_column(table), required).write.mode("overwrite").parquet(staging)
+    classify(raw, key, required).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    columns = raw.columns
-    valid = staged.where(F.col("reason").isNull())
-    valid.select(*columns).write.mode("overwrite").parquet(f"{out_dir}/clean/{table}")
-    (staged.where(F.col("reason").isNotNull())
-     .select(F.lit(table).alias("table_name"), "reason", "copies", *columns)
+    valid = F.col("reason").isNull()
+    staged.where(valid).select("row.*").write.mode("overwrite").parquet(f"{out_dir}/clean/{table}")
+    invalid = staged.where(~valid).select("id", "reason")
+    (raw.join(invalid, raw[key].eqNullSafe(invalid["id"]))
+     .select(F.lit(table).alias("table_name"), "reason", *(raw[c] for c in raw.columns))
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}"))
     counts = staged.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("copies") - 1)), F.lit(0))
-        .alias("duplicate_rows"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("copies"))), F.lit(0))
-        .alias("quarantined_rows"),
-        F.count_if(F.col("reason").isNull()).alias("rows_written"),
+        F.coalesce(F.sum(F.when(valid, F.col("copies") - 1)), F.lit(0)).alias("duplicate_rows"),
+        F.coalesce(F.sum(F.when(~valid, F.col("copies"))), F.lit(0)).alias("quarantined_rows"),
+        F.count_if(valid).alias("rows_written"),
     ).first()
     return {"table_name": table, **counts.asDict()}
 
