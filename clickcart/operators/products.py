@@ -95,7 +95,7 @@ def refund_rates(items: DataFrame, refunds: DataFrame, products: Sequence[int],
         aggs.append(F.count_if(is_p).alias(f"p{p}_orders"))
         aggs.append(F.count_if(is_p & F.col("_refunded").isNotNull()).alias(f"_r{p}"))
     out = flagged.groupBy(*[col(c) for c in by]).agg(*aggs)
-    cols: list[Column] = [F.col(c) for c in out.columns if not c.startswith("_") and not c.startswith("p")]
+    cols: list[Column] = [F.col(c) for c in out.columns[:len(by)]]
     for p in products:
         cols.append(F.col(f"p{p}_orders"))
         cols.append(ratio(f"_r{p}", f"p{p}_orders").alias(f"p{p}_refund_rt"))

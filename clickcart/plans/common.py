@@ -40,9 +40,9 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
 
     An explicit ``out_dir`` wins; otherwise ``spark.clickcart.output.dir``;
     otherwise a ``clickcart`` folder inside ``spark.checkpoint.dir``, the
-    shared folder a cluster names for durable intermediate data; otherwise a
-    ``clickcart`` folder inside the session's warehouse directory, which a
-    cluster keeps on shared storage as well.
+    shared folder a cluster names for durable intermediate data. In local mode
+    the session's warehouse directory can stand in for it. On a cluster that
+    directory may be each machine's own, so the job stops there instead.
     """
     if out_dir:
         return out_dir.rstrip("/")
@@ -54,6 +54,8 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
         checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return f"{checkpoint.rstrip('/')}/clickcart"
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clickcart"
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcart.functions.columns import at, ratio
+from clickcart.functions.columns import ratio
 from clickcart.operators.sessions import order_rollup
 from clickcart.plans.common import SESSION_ID, output_root, tables
 from clickcart.streaming.sink import VersionedTable
@@ -85,22 +86,24 @@ def daily_kpis(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def merge_daily_kpis(spark: SparkSession, data_dir: str, out_dir: str,
-                     since: str | None = None) -> DataFrame:
+                     since: datetime | None = None) -> DataFrame:
     """Recompute the dates touched since ``since`` (all dates when None) and merge them
     into the date-keyed KPI table, leaving other dates as they were.
 
-    A date is touched when a session of that date, or an order of a session of
-    that date, was created at or after ``since``. Each merge writes a new
-    complete version of the table, so a stop half-way leaves the previous one.
+    ``since`` is when the last merge began. A date is touched when a session of
+    that date, or an order of a session of that date, lies in a file written at
+    or after it, whatever dates the rows carry. Each merge writes a new complete
+    version of the table, so a stop half-way leaves the previous one.
     """
     t = tables(spark, data_dir)
     sessions = t.sessions
     if since is not None:
-        touched_by_orders = (t.orders.where(F.col("created_at") >= at(since))
+        arrived = F.col("_metadata.file_modification_time") >= F.lit(since).cast("timestamp")
+        touched_by_orders = (t.orders.where(arrived)
                              .select(SESSION_ID).distinct()
                              .join(sessions.select(SESSION_ID, "created_at"), SESSION_ID)
                              .select(F.to_date("created_at").alias("session_date")))
-        touched = (sessions.where(F.col("created_at") >= at(since))
+        touched = (sessions.where(arrived)
                    .select(F.to_date("created_at").alias("session_date"))
                    .unionByName(touched_by_orders).distinct())
         sessions = sessions.join(touched, F.to_date(sessions.created_at) == touched.session_date,

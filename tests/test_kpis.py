@@ -1,7 +1,8 @@
 """The daily KPI table merges recomputed dates in place.
 
 Made-up sessions and orders land in the table folders in two steps; the
-second step brings a late order for an earlier session. Merging only the
+second step brings late orders for earlier sessions, one of them dated before
+the first merge's last order. Merging only the
 dates touched since the second step must leave the same table as one run
 over all rows, and rerunning the merge must change nothing.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pyarrow as pa
@@ -56,15 +58,18 @@ def test_late_order_updates_its_session_date(spark, scratch):
     _add(data, "website_sessions", "a", SESSIONS, [_session(1, jan1), _session(2, jan2)])
     _add(data, "shop_orders", "a", ORDERS, [_order(1, 1, jan1, "10.00")])
     facts.merge_daily_kpis(spark, data, out)
+    time.sleep(1.1)
+    since = dt.datetime.now()
 
     _add(data, "website_sessions", "b", SESSIONS, [_session(3, jan5)])
-    _add(data, "shop_orders", "b", ORDERS, [_order(2, 2, jan5, "20.00"), _order(3, 99, jan5, "5.00")])
-    merged = facts.merge_daily_kpis(spark, data, out, since="2014-01-05")
+    _add(data, "shop_orders", "b", ORDERS, [_order(2, 2, jan5, "20.00"), _order(3, 99, jan5, "5.00"),
+                                      _order(4, 1, jan1 - dt.timedelta(hours=1), "7.00")])
+    merged = facts.merge_daily_kpis(spark, data, out, since)
     once = _table(merged)
     by_date = {r[0]: r[1:3] for r in once}
-    assert by_date == {dt.date(2014, 1, 1): (1, 1), dt.date(2014, 1, 2): (1, 1),
+    assert by_date == {dt.date(2014, 1, 1): (1, 2), dt.date(2014, 1, 2): (1, 1),
                        dt.date(2014, 1, 5): (1, 0)}
     ok, message = oracle.rows_match(once, oracle.duck_rows(facts.DAILY_SHOP_KPIS_SQL, data))
     assert ok, message
-    again = _table(facts.merge_daily_kpis(spark, data, out, since="2014-01-05"))
+    again = _table(facts.merge_daily_kpis(spark, data, out, since))
     assert again == once
