@@ -10,13 +10,16 @@ def board_members(advisors: DataFrame, investors: DataFrame) -> DataFrame:
     """One deduplicated list of advisors and investors tagged by ``type``.
 
     ``advisors`` has first_name and last_name; ``investors`` also company_name.
-    An advisor who is also an investor appears once under each type.
+    An advisor who is also an investor appears once under each type. An investor
+    appears once per company, and without one only if no row names any.
     """
     a = advisors.select(F.lit("advisor").alias("type"), "first_name", "last_name",
                         F.lit(None).cast("string").alias("company_name"))
-    i = investors.select(F.lit("investor").alias("type"), "first_name", "last_name",
-                         "company_name")
-    return a.unionByName(i).distinct()
+    i = (investors.groupBy("first_name", "last_name")
+         .agg(F.collect_set("company_name").alias("companies"))
+         .select(F.lit("investor").alias("type"), "first_name", "last_name",
+                 F.explode_outer("companies").alias("company_name")))
+    return a.distinct().unionByName(i)
 
 
 def award_coverage(actor_awards: DataFrame) -> DataFrame:

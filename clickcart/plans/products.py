@@ -120,21 +120,6 @@ def monthly_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.refund_rates(items, t.refunds, PRODUCT_IDS, month_grain()).orderBy("yr", "mo")
 
 
-MONTHLY_REFUND_RATES_SQL = (
-    "SELECT CAST(year(i.created_at) AS INT) AS yr, CAST(month(i.created_at) AS INT) AS mo,\n"
-    + ",\n".join(
-        f"  COUNT(DISTINCT CASE WHEN i.product_id = {p} THEN i.order_item_id END) AS p{p}_orders,\n"
-        f"  COUNT(DISTINCT CASE WHEN i.product_id = {p} AND r.order_item_id IS NOT NULL"
-        f" THEN i.order_item_id END)::DOUBLE"
-        f" / NULLIF(COUNT(DISTINCT CASE WHEN i.product_id = {p} THEN i.order_item_id END), 0)"
-        f" AS p{p}_refund_rt"
-        for p in PRODUCT_IDS)
-    + "\nFROM order_items i\n"
-      "LEFT JOIN order_item_refunds r ON r.order_item_id = i.order_item_id\n"
-      "WHERE i.created_at < TIMESTAMP '2014-10-15 00:00:00'\n"
-      "GROUP BY 1, 2\n")
-
-
 def product_launch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of session start in [2012-04-01, 2013-04-05]: orders, conversion,
     revenue per session and orders with primary product 1 and 2. Sorted by period."""

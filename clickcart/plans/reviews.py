@@ -182,9 +182,6 @@ def refund_rate_review(spark: SparkSession, data_dir: str, out_dir: str | None =
     return products.monthly_refund_rates(spark, data_dir)
 
 
-REFUND_RATE_REVIEW_SQL = products.MONTHLY_REFUND_RATES_SQL
-
-
 def repeat_visitor_review(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Users new in the 2014 window by number of repeat sessions. Writes the session

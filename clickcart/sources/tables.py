@@ -71,7 +71,15 @@ RENTAL_SCHEMAS: dict[str, str] = {
     ),
 }
 
-SCHEMAS: dict[str, str] = {**SHOP_SCHEMAS, **RENTAL_SCHEMAS}
+BOARD_SCHEMAS: dict[str, str] = {
+    "advisor": "advisor_id bigint, first_name string, last_name string",
+    "investor": "investor_id bigint, first_name string, last_name string, company_name string",
+    "actor_award": (
+        "actor_award_id bigint, actor_id bigint, first_name string, last_name string, awards string"
+    ),
+}
+
+SCHEMAS: dict[str, str] = {**SHOP_SCHEMAS, **RENTAL_SCHEMAS, **BOARD_SCHEMAS}
 
 
 def key_column(table: str) -> str:

@@ -214,7 +214,21 @@ def write_rental(folder: str, seed: int = 12) -> None:
             ("rental_id", pa.int64()), ("amount", MONEY), ("payment_date", TS)], payments)
 
 
+def write_board(folder: str) -> None:
+    names = [("first_name", pa.string()), ("last_name", pa.string())]
+    _write(folder, "advisor", [("advisor_id", pa.int64()), *names],
+           [(1, "Ann", "Lee"), (2, "Ann", "Lee"), (3, "Bo", None)])
+    _write(folder, "investor", [("investor_id", pa.int64()), *names, ("company_name", pa.string())],
+           [(1, "Ann", "Lee", "Acme"), (2, "Cy", "Roe", None), (3, "Cy", "Roe", "Beta"), (4, "Di", "Fox", None),
+            (5, "Ed", "Orr", "Acme"), (6, "Ed", "Orr", "Beta"), (7, "Bo", None, None), (8, "Bo", None, "Acme")])
+    _write(folder, "actor_award",
+           [("actor_award_id", pa.int64()), ("actor_id", pa.int64()), *names, ("awards", pa.string())],
+           [(1, 5, "Flo", "Kay", "Emmy, Oscar, Tony "), (2, None, "Gus", "Ray", "Emmy, Oscar, Tony"),
+            (3, 6, "Hal", "Day", "Oscar, Tony"), (4, None, "Ida", "May", None), (5, 7, "Jo", "Poe", "Tony")])
+
+
 def write_all(folder: str) -> str:
+    write_board(folder)
     write_shop(folder)
     write_rental(folder)
     return folder
