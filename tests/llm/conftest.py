@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -16,10 +18,18 @@ def documents(spark):
     return make
 
 
+def labelled(spark, scale: str) -> tuple[DataFrame, DataFrame]:
+    folder = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    return spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
+
+
 @pytest.fixture(scope="session")
 def sample(spark):
-    """The documents and labels of the smallest test tables."""
-    import os
+    """About a thousand documents, and labels of some."""
+    return labelled(spark, "sf0.01")
 
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-    return spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
+
+@pytest.fixture(scope="session")
+def large_sample(spark):
+    """About ten thousand documents, and labels of some."""
+    return labelled(spark, "sf0.1")

@@ -27,8 +27,8 @@ def test_segments_are_all_maximal_ones(scores):
     assert max((s for *_, s in found), default=0) == max((s for *_, s in best_segments(scores, 0, len(scores))), default=0)
 
 
-def test_held_out_documents(sample):
-    documents, labels = sample
+def test_held_out_documents(large_sample):
+    documents, labels = large_sample
     even = F.col("doc_id") % 2 == 0
     model = toxicity.learn_toxic_words(documents, labels, even)
     scored = (documents.select("doc_id", toxicity.toxicity_score(model).alias("score"))
