@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     the joins of a node with very many links. Nodes without links have no row.
     """
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-    ends = ends.union(ends.select("other", "node")).checkpoint()
+    ends = ends.union(ends.select("other", "node")).distinct().checkpoint()
     labels = (ends.groupBy("node").agg(F.min("other").alias("component"))
               .select("node", F.least("node", "component").alias("component"),
                       F.lit(True).alias("changed"))).checkpoint()

@@ -13,13 +13,15 @@ with one of their sketches in common share a bucket.
 *Links.* First every document is compared with the smallest id of each of its
 buckets, which joins most of a group however large it is. What can still be
 missing are links between documents of one bucket that are not yet in one
-group. Those pairs are searched in blocks of bounded size, where a bound on the
-similarity from shingle histograms leaves few to be aligned.
+group. Those are searched in blocks of bounded size, where a bound on the
+similarity from shingle histograms leaves few pairs to be aligned: at first only
+as many as would join the groups, then all that are still in different groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -35,7 +37,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 SAMPLED = 2
-HISTOGRAM = 128
+HISTOGRAM = 1_024
+COARSE = 8
 BLOCK_ROWS = 2_000
 
 SKETCH = "same binary, size int, sketches array<bigint>, histogram binary"
@@ -90,7 +93,7 @@ def sketch(text: bytes) -> tuple:
         parts = labelled[np.sort(least)].tobytes()
         keys.append(int.from_bytes(blake2b(parts, digest_size=8, salt=bytes([i])).digest(), "big", signed=True))
     counts = np.bincount((labelled & np.uint64(HISTOGRAM - 1)).astype(np.int64), minlength=HISTOGRAM)
-    return same, len(labelled), keys, np.minimum(counts, 65_535).astype(np.uint16).tobytes()
+    return same, len(labelled), keys, zlib.compress(np.minimum(counts, 255).astype(np.uint8).tobytes(), 1)
 
 
 def most_unmatched(sizes: int | np.ndarray) -> int | np.ndarray:
@@ -154,33 +157,38 @@ def linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             .where("near").select("a", "b")).checkpoint()
 
 
-def across_groups(keys: tuple, table: pa.Table) -> pa.Table:
-    """Pairs of one block that may be near duplicates and lie in different groups.
+def across_groups(every: bool) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Finds pairs of one block that may be near duplicates and lie in different groups.
 
-    Rows of the largest group are only compared with the others. The histograms'
-    difference is a lower bound on the number of unmatched shingles.
+    The histograms' difference is a lower bound on the number of unmatched
+    shingles; sums of ``COARSE`` bars give a quicker, lower one. Unless ``every``
+    pair is wanted, groups count as joined once a pair between them is found.
     """
-    one, two = keys[1].as_py(), keys[2].as_py()
-    ids, group, size, block = (table.column(c).to_numpy() for c in ("node", "component", "size", "block"))
-    bars = np.frombuffer(b"".join(table.column("histogram").to_pylist()), dtype=np.uint16)
-    bars = bars.reshape(len(ids), HISTOGRAM).astype(np.int32)
-    names, number, counts = np.unique(group, return_inverse=True, return_counts=True)
-    rank = np.argsort(np.argsort(counts, kind="stable"))[number]
-    found_a, found_b = [], []
-    for i in np.flatnonzero(rank < len(names) - 1):
-        other = rank > rank[i]
-        if one != two:
-            other &= block != block[i]
-        other &= np.abs(size - size[i]) <= most_unmatched(size + size[i])
-        others = np.flatnonzero(other)
-        near = np.abs(bars[others] - bars[i]).sum(axis=1) <= most_unmatched(size[others] + size[i])
-        found_b.append(ids[others[near]])
-        found_a.append(np.full(near.sum(), ids[i]))
-    a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (found_a, found_b))
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-
-def missing_pairs(texts: DataFrame, entries: DataFrame, groups: DataFrame) -> DataFrame:
+    def find(keys: tuple, table: pa.Table) -> pa.Table:
+        ids, group, size, block = (table.column(c).to_numpy() for c in ("node", "component", "size", "block"))
+        bars = np.frombuffer(b"".join(map(zlib.decompress, table.column("histogram").to_pylist())), dtype=np.uint8)
+        bars = bars.reshape(len(ids), HISTOGRAM).astype(np.int16)
+        coarse = bars.reshape(len(ids), -1, COARSE).sum(axis=2, dtype=np.int32)
+        apart = keys[1] != keys[2]
+        names, group, counts = np.unique(group, return_inverse=True, return_counts=True)
+        largest, found = counts.argmax(), []
+        for i in np.flatnonzero(group != largest):
+            others = np.flatnonzero((group != group[i]) & (not apart or block != block[i]))
+            for width in (size, coarse, bars):
+                unlike = np.abs(width[others] - width[i])
+                unlike = unlike if unlike.ndim == 1 else unlike.sum(axis=1)
+                others = others[unlike <= most_unmatched(size[others] + size[i])]
+            if not every:
+                joined, first = np.unique(group[others], return_index=True)
+                others = others[first]
+                group[np.isin(group, joined)] = group[i]
+            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in others]
+        return pa.table(dict(zip("ab", np.array(found, dtype=np.int64).reshape(-1, 2).T)))
+
+    return find
+
+
+def missing_pairs(texts: DataFrame, entries: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
     """Pairs of one bucket that are in different groups and may be near duplicates."""
     placed = (entries.join(groups, "node", "left")
               .select("node", "bucket", F.coalesce("component", "node").alias("component"))).checkpoint()
@@ -193,7 +201,7 @@ def missing_pairs(texts: DataFrame, entries: DataFrame, groups: DataFrame) -> Da
             .join(texts.select("node", "size", "histogram"), "node")
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}))
-    return (rows.groupBy("bucket", "one", "two").applyInArrow(across_groups, "a bigint, b bigint")
+    return (rows.groupBy("bucket", "one", "two").applyInArrow(across_groups(every), "a bigint, b bigint")
             .distinct()).checkpoint()
 
 
@@ -216,11 +224,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                .where("a < last").select("bucket", "a")).checkpoint()
     pairs = (entries.join(buckets, "bucket").where("a < node")
              .select("a", F.col("node").alias("b")).distinct())
-    first = linked(pairs, documents)
-    groups = components(first)
-    missing = missing_pairs(texts, entries, groups)
-    if not missing.isEmpty():
-        groups = components(first.union(linked(missing, documents)))
+    links = linked(pairs, documents)
+    groups = components(links)
+    for every in (False, True):
+        missing = missing_pairs(texts, entries, groups, every)
+        new = None if missing.isEmpty() else linked(missing, documents)
+        if new is not None and not new.isEmpty():
+            links = links.union(new)
+            groups = components(links)
     return (sketched.select("doc_id", "same")
             .join(texts.select("same", "node"), "same", "left").join(groups, "node", "left")
             .select("doc_id", F.coalesce("component", "node", "doc_id").alias("group_id")))

@@ -72,7 +72,8 @@ def test_links_that_only_lie_between_members_are_found(spark, monkeypatch):
                                    for i in range(12)], "node bigint, size int, sketches array<bigint>, histogram binary")
     entries = texts.select("node", F.lit(1).cast("bigint").alias("bucket"))
     groups = spark.createDataFrame([(i, 0) for i in range(6)], "node bigint, component bigint")
-    pairs = {tuple(r) for r in near.missing_pairs(texts, entries, groups).collect()}
+    pairs = {tuple(r) for r in near.missing_pairs(texts, entries, groups, True).collect()}
+    few = [tuple(r) for r in near.missing_pairs(texts, entries, groups, False).collect()]
 
     def group(i: int) -> int:
         return 0 if i < 6 else i
@@ -81,6 +82,8 @@ def test_links_that_only_lie_between_members_are_found(spark, monkeypatch):
              if group(a) != group(b) and b // 2 - a // 2 <= 5}
     assert close <= pairs
     assert all(group(a) != group(b) for a, b in pairs)
+    assert set(few) <= pairs
+    assert set(groups_of(few + [(0, i) for i in range(6)], list(range(12))).values()) == {0}
 
 
 def test_one_row_of_each_group_stays(documents):
