@@ -3,8 +3,8 @@
 Vectors are scaled to length one and turned so that their first dimensions hold
 most of the variance. Two tiles of vectors are compared over the leading
 dimensions first. What the remaining ones can add to a cosine is at most the
-product of both vectors' lengths in them, so most pairs are settled early, and
-only rows that can still reach the least cosine go on to further dimensions.
+product of both vectors' lengths in them, so most pairs are settled there, and
+only rows that can still reach the least cosine are compared in full.
 
 Tiles are cells of a tree that halves the leading dimensions in turn. Cells
 that lie further apart than the least cosine allows are never compared. Equal
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, LongType, StructField, StructType
 
 from clickcart.llm.graph import components
 
@@ -32,6 +33,13 @@ MOST_CELLS = 4_096
 TREE_DIMENSIONS = 8
 # Cosines this close to the least one are computed again from the given vectors.
 ROUNDING = 1e-9
+# Slack of bounds worked out in single precision.
+SINGLE_ROUNDING = 1e-4
+
+
+def rows_of(vectors: pa.Array) -> np.ndarray:
+    """An Arrow array of vectors of one length as a matrix."""
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -67,26 +75,32 @@ def cell_of(turned: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return node - len(thresholds)
 
 
+def leading_dimensions(turned: np.ndarray, least: float) -> int:
+    """Dimensions after which the others hold, on average, at most half of the least cosine."""
+    left = 1 - np.cumsum(np.square(turned).mean(axis=0))
+    return int(np.argmax(left <= least / 2 + ROUNDING)) + 1
+
+
 def close_pairs(a: np.ndarray, b: np.ndarray, raw_a: np.ndarray, raw_b: np.ndarray,
-                least: float) -> np.ndarray:
+                least: float, lead: int) -> np.ndarray:
     """Which rows of ``a`` and ``b`` (turned unit vectors) reach the least cosine.
 
-    ``raw_a`` and ``raw_b`` are the same vectors as given.
+    ``raw_a`` and ``raw_b`` are the same vectors as given. The length in the
+    dimensions after ``lead`` is put beside the leading ones, so that a product
+    of two such rows is the most that their cosine can be.
     """
+    def bounded(rows: np.ndarray) -> np.ndarray:
+        rest = np.sqrt(np.square(rows[:, lead:]).sum(axis=1, keepdims=True))
+        return np.hstack([rows[:, :lead], rest]).astype(np.float32)
+
     result = np.zeros((len(a), len(b)), dtype=bool)
-    rows, columns = np.arange(len(a)), np.arange(len(b))
-    partial, done, width = np.zeros((len(a), len(b))), 0, a.shape[1]
-    for upto in sorted({max(width // 4, 1), max(width // 2, 1), width}):
-        partial = partial + a[rows, done:upto] @ b[columns, done:upto].T
-        rest_a = np.sqrt(np.square(a[rows, upto:]).sum(axis=1))
-        rest_b = np.sqrt(np.square(b[columns, upto:]).sum(axis=1))
-        can = partial + np.outer(rest_a, rest_b) >= least - ROUNDING
-        up, across = can.any(axis=1), can.any(axis=0)
-        rows, columns, partial, done = rows[up], columns[across], partial[up][:, across], upto
-        if not len(rows):
-            return result
-    hit = partial >= least + ROUNDING
-    for i, j in zip(*np.nonzero((partial >= least - ROUNDING) & ~hit)):
+    can = bounded(a) @ bounded(b).T >= least - SINGLE_ROUNDING
+    rows, columns = np.flatnonzero(can.any(axis=1)), np.flatnonzero(can.any(axis=0))
+    if not len(rows):
+        return result
+    cosine = a[rows] @ b[columns].T
+    hit = cosine >= least + ROUNDING
+    for i, j in zip(*np.nonzero((cosine >= least - ROUNDING) & ~hit)):
         x, y = raw_a[rows[i]], raw_b[columns[j]]
         hit[i, j] = (x @ y) / (np.linalg.norm(x) * np.linalg.norm(y)) >= least
     result[np.ix_(rows, columns)] = hit
@@ -107,15 +121,17 @@ def least_reachable(hit: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tu
 
 def compared(ids_a: np.ndarray, copies_a: np.ndarray, raw_a: np.ndarray, ids_b: np.ndarray,
              copies_b: np.ndarray, raw_b: np.ndarray, axes: np.ndarray, least: float,
-             same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             lead: int, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(node, links, root) for the vectors of two tiles that have links between them.
 
     ``links`` counts linked vectors with their copies. With ``same``, both tiles
     are one, and a vector's link to itself is left out.
     """
-    hit = close_pairs(unit(raw_a) @ axes, unit(raw_b) @ axes, raw_a, raw_b, least)
+    hit = close_pairs(unit(raw_a) @ axes, unit(raw_b) @ axes, raw_a, raw_b, least, lead)
     if same:
         np.fill_diagonal(hit, False)
+    if not hit.any():
+        return ids_a[:0], copies_a[:0], ids_a[:0]
     root_a, root_b = least_reachable(hit, ids_a, ids_b)
     links_a, links_b = hit @ copies_b, copies_a @ hit
     if same:
@@ -135,7 +151,7 @@ def near_vector_groups(vectors: DataFrame, least: float = LEAST_COSINE) -> DataF
     nothing, and neither do vectors of different lengths or rows without an id.
     """
     spark = vectors.sparkSession
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = vectors.select("vec_id", F.col("embedding").alias("vector"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce(~bad & F.exists("vector", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     distinct = (vectors.where(usable).groupBy("vector")
@@ -162,10 +178,13 @@ def linked_tiles(distinct: DataFrame, rows: int, least: float) -> DataFrame:
     share = min(1.0, SAMPLE_ROWS / rows)
     sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1_000_003)) <= int(share * 1_000_003))
     collected = sample.select("vector").toArrow().column("vector").combine_chunks()
-    known = unit(collected.flatten().to_numpy().reshape(len(collected), -1)) if len(collected) else None
+    known = unit(rows_of(collected)) if len(collected) else None
     if known is None:  # no vector of a small table was picked
         known = unit(np.array([distinct.first().vector]))
+    # Vectors travel in the precision they came in; all sums are in double precision.
+    kind = np.float32 if distinct.schema["vector"].dataType.elementType == FloatType() else np.float64
     axes = principal_axes(known)
+    lead = leading_dimensions(known @ axes, least)
     cells = min(MOST_CELLS, 1 << max(0, (rows - 1) // TILE_ROWS).bit_length())
     thresholds = grow_cells(known @ axes, cells)
     tile_schema = ("cell bigint, tile bigint, nodes array<bigint>, copies array<bigint>, "
@@ -174,19 +193,19 @@ def linked_tiles(distinct: DataFrame, rows: int, least: float) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                own = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
+                own = rows_of(batch.column("vector"))
                 cell = cell_of(unit(own) @ axes, thresholds)
                 yield batch.append_column("cell", pa.array(cell))
 
     def pack(keys: tuple, table: pa.Table) -> pa.Table:
-        own = table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        own = rows_of(table.column("vector").combine_chunks())
         lead = (unit(own) @ axes)[:, :TREE_DIMENSIONS]
         return pa.table({"cell": [keys[0].as_py()], "tile": [table.column("node")[0].as_py()],
                          "nodes": [table.column("node").to_numpy()],
-                         "copies": [table.column("copies").to_numpy()], "vectors": [own.tobytes()],
+                         "copies": [table.column("copies").to_numpy()], "vectors": [own.astype(kind).tobytes()],
                          "low": [lead.min(axis=0)], "high": [lead.max(axis=0)]})
 
-    placed = distinct.mapInArrow(place, "vector array<double>, node bigint, copies bigint, cell bigint").checkpoint()
+    placed = distinct.mapInArrow(place, StructType([*distinct.schema, StructField("cell", LongType())])).checkpoint()
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
     tiles = (placed.join(F.broadcast(parts), "cell")  # at most MOST_CELLS rows
              .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
@@ -209,11 +228,11 @@ def linked_tiles(distinct: DataFrame, rows: int, least: float) -> DataFrame:
             for i in range(batch.num_rows):
                 def side(end: str) -> tuple[np.ndarray, ...]:
                     ids, copies = (batch.column(c + end)[i].values.to_numpy() for c in ("nodes", "copies"))
-                    flat = np.frombuffer(batch.column("vectors" + end)[i].as_buffer())
-                    return ids, copies, flat.reshape(len(ids), -1)
+                    flat = np.frombuffer(batch.column("vectors" + end)[i].as_buffer(), dtype=kind)
+                    return ids, copies, flat.astype(float).reshape(len(ids), -1)
 
                 same = batch.column("tile")[i] == batch.column("tile_b")[i]
-                node, links, root = compared(*side(""), *side("_b"), axes, least, same)
+                node, links, root = compared(*side(""), *side("_b"), axes, least, lead, same)
                 yield pa.RecordBatch.from_pydict({"node": node, "links": links, "root": root})
 
     joined = left.join(pairs, "cell").join(right, "other").where("cell != other or tile <= tile_b")
