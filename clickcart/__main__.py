@@ -17,7 +17,7 @@ import inspect
 import sys
 
 PLAN_MODULES = ["trends", "channels", "landing", "funnels", "paths", "products", "retention",
-                "approx", "rental", "board", "facts", "loads", "streams", "reviews"]
+                "approx", "rental", "board", "behaviour", "audits", "facts", "loads", "streams", "reviews"]
 
 
 def reports() -> dict[str, str]:
