@@ -3,12 +3,14 @@
 A word's score is the log-odds of seeing it in toxic rather than other
 documents, under a Dirichlet prior that follows the words' overall frequencies.
 A word counts once per document, as its repetitions say little more. As words
-inflect, their beginnings are scored like words. Only words that stand out clearly keep a score, and all others share one small
-negative score. A linear scan finds every segment of a text whose total score
-cannot be raised by extending or splitting it. By extreme-value theory the best
-segment of ``n`` unsuspicious words exceeds a total ``s`` with a chance that
-falls with ``s - log(n)``; this excess says which segments are significant, and
-a logistic curve over the greatest one gives the document's score.
+inflect, their beginnings are scored like words. Only words that stand out
+clearly keep a score, and all others share one small negative score.
+
+A linear scan finds every segment of a text whose total score cannot be raised by
+extending or splitting it. By extreme-value theory the best segment of ``n``
+unsuspicious words exceeds a total ``s`` with a chance that falls with
+``s - log(n)``; this excess says which segments are significant, and a logistic
+curve over the greatest one gives the document's score.
 """
 
 from __future__ import annotations
