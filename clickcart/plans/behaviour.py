@@ -345,3 +345,39 @@ p AS (SELECT s.c, m.g AS f, floor(SUM(v) * 1000000 + 0.5) / 1000000 AS score
 r AS (SELECT *, row_number() OVER (PARTITION BY c ORDER BY score DESC, f) AS i FROM p ANTI JOIN s USING (c, f) WHERE score > 0)
 SELECT c AS customer_id, i::INT AS position, f AS film_id, title, score FROM r JOIN film ON film_id = f WHERE i <= 10
 """
+
+
+FORECAST_DAYS = 28
+# Days that the shape of a week and the current level are worked out from.
+SHAPE_DAYS, LEVEL_DAYS = 56, 14
+
+
+def daily_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected sessions of the next four weeks, and of the last four as a test.
+
+    A date is expected to have the mean of the last two weeks, times its weekday's
+    share of the last eight. The last four weeks are forecast from earlier dates
+    alone. ``sessions`` is null for dates to come.
+    """
+    daily = (tables(spark, data_dir).sessions.groupBy(F.to_date("created_at").alias("day"))
+             .agg(F.count("*").alias("sessions")))
+    last = daily.agg(F.max("day").alias("last"))
+    dates = last.select("last", F.explode(F.sequence(F.date_sub("last", FORECAST_DAYS - 1),
+                                                     F.date_add("last", FORECAST_DAYS))).alias("session_date"))
+    dates = dates.withColumn("is_future", F.col("session_date") > F.col("last"))
+
+    ends = last.select(F.inline(F.array(
+        F.struct(F.lit(True).alias("is_future"), F.col("last").alias("known")),
+        F.struct(F.lit(False).alias("is_future"), F.date_sub("last", FORECAST_DAYS).alias("known")))))
+    age = F.datediff("known", "day")
+    history = ends.join(daily, F.col("day").between(F.date_sub("known", SHAPE_DAYS - 1), F.col("known")))
+    recent = F.sum(F.when(age < LEVEL_DAYS, F.col("sessions"))) / LEVEL_DAYS
+    level = history.groupBy("is_future").agg(recent.alias("level"), (F.sum("sessions") / 7).alias("even_share"))
+    shape = history.groupBy("is_future", F.weekday("day").alias("weekday")).agg(F.sum("sessions").alias("share"))
+    expected = F.coalesce(F.try_divide(F.col("level") * F.col("share"), "even_share"), F.lit(0.0))
+    return (dates.withColumn("weekday", F.weekday("session_date"))
+            .join(level, "is_future", "left").join(shape, ["is_future", "weekday"], "left")
+            .join(daily.withColumnRenamed("day", "session_date"), "session_date", "left")
+            .select("session_date", "is_future",
+                    F.when(~F.col("is_future"), F.coalesce("sessions", F.lit(0))).alias("sessions"),
+                    expected.alias("forecast")))

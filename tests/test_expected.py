@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import oracle
-from clickcart.plans import channels, landing, products, rental, reviews, trends
+from clickcart.plans import behaviour, channels, landing, products, rental, reviews, trends
 from clickcart.sources.tables import table_path
 
 SEARCH_SITES = ("https://www.gsearch.example", "https://www.bsearch.example")
@@ -84,3 +84,22 @@ def test_rows_come_in_the_stated_order(spark, data_dir, report, order):
     rows = report(spark, data_dir).collect()
     keys = [tuple(-r[c[1:]] if c[0] == "-" else r[c] for c in order) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_is_about_as_good_as_last_week_or_better(spark, scale):
+    data = oracle.scale_dir(scale)
+    daily = Counter(s["created_at"].date() for s in rows_of(data, "website_sessions"))
+    last = max(daily)
+    rows = {r.session_date: r for r in behaviour.daily_session_forecast(spark, data).collect()}
+    assert sorted(rows) == [last + dt.timedelta(days=d) for d in range(-27, 29)]
+    assert all(r.forecast >= 0 and r.is_future == (day > last) for day, r in rows.items())
+    error = naive = 0.0
+    for ago in range(28):
+        day = last - dt.timedelta(days=ago)
+        assert rows[day].sessions == daily[day]
+        error += abs(rows[day].forecast - daily[day])
+        same_weekday = next(d for w in range(1, 9) if (d := day - dt.timedelta(weeks=w)) <= last - dt.timedelta(days=28))
+        naive += abs(daily[same_weekday] - daily[day])
+    assert error <= 1.2 * naive
+    assert all(rows[last + dt.timedelta(days=d)].sessions is None for d in range(1, 29))
