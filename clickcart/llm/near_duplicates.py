@@ -10,8 +10,9 @@ sketch takes the two least of them under a random order and keeps them in text
 order, so that it agrees when both the shingles and their order do. Documents
 with one of their sketches in common share a bucket.
 
-*Links.* First every document is compared with the smallest id of each of its
-buckets, which joins most of a group however large it is. What can still be
+*Links.* The smallest id of a bucket stands for it. First every document is
+compared with the one of these that it shares most buckets with, which joins
+most of a group however large it is. What can still be
 missing are links between documents of one bucket that are not yet in one
 group. Those are searched in blocks of bounded size, where a bound on the
 similarity from shingle histograms leaves few pairs to be aligned: at first only
@@ -222,8 +223,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     entries = texts.select("node", F.explode("sketches").alias("bucket"))
     buckets = (entries.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last"))
                .where("a < last").select("bucket", "a")).checkpoint()
-    pairs = (entries.join(buckets, "bucket").where("a < node")
-             .select("a", F.col("node").alias("b")).distinct())
+    closest = F.max_by("a", F.struct("count", -F.col("a")))
+    pairs = (entries.join(buckets, "bucket").where("a < node").groupBy("node", "a").count()
+             .groupBy("node").agg(closest.alias("a")).select("a", F.col("node").alias("b")))
     links = linked(pairs, documents)
     groups = components(links)
     for every in (False, True):
