@@ -1,16 +1,18 @@
 """Secrets in texts: fixed patterns, and values in credential contexts that are hard to guess.
 
 The fixed patterns find assignments to names such as ``password``, access key
-ids and long hexadecimal strings. Values that other credential names introduce
-are judged by how many guesses an attacker needs: dynamic programming finds the
-cheapest way to build the value from common words, dates, repeats, sequences,
-keyboard walks and characters tried by brute force. Placeholders like
-``changeme`` or ``2020-01-01`` are cheap; generated secrets are not.
+ids and long hexadecimal strings. All values assigned to names of credentials,
+such as ``db_pwd`` or ``aws_secret_access_key``, are also judged by how many
+guesses an attacker needs: dynamic programming finds the cheapest way to build
+the value from common words, dates, repeats, sequences, keyboard walks and
+characters tried by brute force. Placeholders like ``changeme`` or
+``2020-01-01`` are cheap; generated secrets are not.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log10
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +31,19 @@ LEAST_VALUE = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Names that introduce a credential beyond those of ASSIGNMENT, and the value after them.
-CONTEXT = re.compile(
-    r"""\b(?:pwd|pass|passphrase|pass_phrase|credentials?|auth|authorization|private_key|access_key|"""
-    r"""client_key|encryption_key|signing_key|session_key)\b["']?\x20*[:=]\x20*(?:(?:bearer|basic)\x20+)?"""
-    r"""["']?([^\x20\x09-\x0D"'<>,;]{6,256})""", re.IGNORECASE | re.ASCII)
+# A whole name with the sign that assigns to it, tried once per name.
+ASSIGNED = re.compile(r"""(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)["']?\x20*+[:=]\x20*+""")
+HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
+# What makes a name, in lower case with its humps joined by _, that of a credential.
+# Short words count only on their own, so that a compass or an author does not.
+CREDENTIAL = re.compile(
+    r"(?:(?<![a-z])(?:pwd|pass|auth)|password|passwd|pass[_-]?phrase|secret|token|credential|authorization|"
+    r"(?:api|private|access|client|encryption|signing|session)[_-]?key)s?(?![a-z])")
+# The value: in quotes all up to the closing one, else up to a character that usually follows a value.
+SCHEME = r"(?:(?:bearer|basic)\x20+)?"
+VALUE = re.compile(
+    rf"""(["']){SCHEME}(?P<quoted>(?:\\[^\x20\x09-\x0D]|(?!\1)[^\\\x20\x09-\x0D]){{6,256}}+)\1"""
+    rf"""|["']?{SCHEME}["']?(?P<bare>[^\x20\x09-\x0D"'<>,;]{{6,256}}+)""", re.IGNORECASE | re.ASCII)
 
 # Guesses (as a power of ten) from which a value counts as a secret.
 LEAST_GUESSES = 10.0
@@ -122,6 +132,16 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value assigned to the name of a credential."""
+    place = 0
+    while name := ASSIGNED.search(text, place):
+        place = name.end()
+        if CREDENTIAL.search(HUMP.sub("_", name[1]).lower()) and (value := VALUE.match(text, place)):
+            yield value.span(value.lastgroup)
+            place = value.end()
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret by start, then in the order of KINDS; ends are exclusive.
 
@@ -133,9 +153,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     fixed = list(found)
-    for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        if all(end <= a or b <= start for a, _, b in fixed) and guess_cost(m[1]) >= LEAST_GUESSES:
+    for start, end in credential_values(text):
+        if all(end <= a or b <= start for a, _, b in fixed) and guess_cost(text[start:end]) >= LEAST_GUESSES:
             found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 

@@ -44,3 +44,17 @@ def test_context_values_and_odd_rows(documents):
     spans = [r[0] for r in rows.select(credentials.joined_spans(rows.secrets)).collect()]
     assert spans == ["guess:9:21", "", "", "", "assign:0:48,hex:8:48"]
     assert credentials.secrets_found(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("before, value, after", [
+    ('password = "', "#x9!Kv$2mQz", '"'), ("aws_secret_access_key=", "#Jq7/Zr+w0pXv8Lt", "\n"), ("SECRET_KEY = '", "u%3k(z;1,q<_w8", "'"),
+    ("db_pwd=", "8fJd0s9aQpZx", " x"), ('{"clientSecret": "', "~8fJd0s9aQpZx", '"}'), ("x-api-key: ", "!8fJd0s9aQpZx", ""),
+    ('"Authorization": "Bearer ', "8fJd0s9aQpZx", '"'), ("password_2: ", "$8fJd0s9aQpZx", ", next")])
+def test_values_of_all_credential_names_are_judged(before, value, after):
+    found = credentials.find_secrets(f"é {before}{value}{after}")
+    assert ("guess", len(before) + 2, len(before) + 2 + len(value)) in found
+
+
+def test_other_names_and_placeholders_hold_no_secret():
+    for text in ("compass = 8fJd0s9aQpZx", "author: 8fJd0s9aQpZx", "secretary: #8fJd0s9aQpZx", "my_password = $changeme", "token_count = 12"):
+        assert credentials.find_secrets(text) == []
