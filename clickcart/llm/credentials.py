@@ -12,8 +12,9 @@ characters tried by brute force. Placeholders like ``changeme`` or
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from math import log10
+from math import inf, log10
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ CREDENTIAL = re.compile(
 # The value: in quotes all up to the closing one, else up to a character that usually follows a value.
 SCHEME = r"(?:(?:bearer|basic)\x20+)?"
 VALUE = re.compile(
-    rf"""(["']){SCHEME}(?P<quoted>(?:\\[^\x20\x09-\x0D]|(?!\1)[^\\\x20\x09-\x0D]){{6,256}}+)\1"""
-    rf"""|["']?{SCHEME}["']?(?P<bare>[^\x20\x09-\x0D"'<>,;]{{6,256}}+)""", re.IGNORECASE | re.ASCII)
+    rf"""(["']){SCHEME}(?P<quoted>(?:\\[^\x20\x09-\x0D]|(?!\1)[^\\\x20\x09-\x0D]){{6,}}+)\1"""
+    rf"""|["']?{SCHEME}["']?(?P<bare>[^\x20\x09-\x0D"'<>,;]{{6,}}+)""", re.IGNORECASE | re.ASCII)
 
 # Guesses (as a power of ten) from which a value counts as a secret.
 LEAST_GUESSES = 10.0
@@ -59,6 +60,7 @@ COMMON_WORDS = (
 )
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 LONGEST_WORD = max(map(len, COMMON_WORDS))
+LONGEST_DATE = len("2020-01-01")
 
 # Letters that stand for others, and the rows of a keyboard.
 PLAIN = str.maketrans("013457@$!", "oleastasi")
@@ -91,9 +93,12 @@ def runs(value: str, related) -> list[int]:
     return begins
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, enough: float = inf) -> float:
     """Power of ten of the guesses for the cheapest segmentation of ``value``.
 
+    The count ends early once the rest cannot bring the cost below ``enough``,
+    and then gives a cost that is at least that.
+
     ``best[i]`` is the cost of the first i characters. A span that ends there is
     one brute-forced character, a common word (letters may be capitals or
     stand-ins), a date, or the rest of a run: the same character, a sequence
@@ -109,6 +114,7 @@ def guess_cost(value: str) -> float:
         if match := DATE.match(value, i):
             dates.setdefault(match.end(), []).append(i)
     best, sequence = [0.0], 0
+    reach = max(LONGEST_WORD, LONGEST_DATE)
     for end in range(1, len(value) + 1):
         last = end - 1
         cost = best[last] + character_cost(value[last])
@@ -129,6 +135,9 @@ def guess_cost(value: str) -> float:
             if first is not None and end - start >= 3:
                 cost = min(cost, best[start] + first + log10(end - start) + SPAN_COST)
         best.append(cost)
+        # All that is still to come starts at one of these places.
+        if cost >= enough and min(*best[-reach:], best[same[last]], best[walk[last]], best[sequence]) >= enough:
+            return cost
     return best[-1]
 
 
@@ -145,16 +154,22 @@ def credential_values(text: str) -> Iterator[tuple[int, int]]:
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret by start, then in the order of KINDS; ends are exclusive.
 
-    Spans of kind ``guess`` cover the value alone and are only given where no
-    fixed pattern covers it already.
+    Spans of kind ``guess`` cover the value alone and are only given where the
+    fixed patterns leave a part of it uncovered.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text)
              if m.end() - m.start(2) >= LEAST_VALUE]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    fixed = list(found)
+    covered: list[list[int]] = []
+    for start, _, end in sorted(found):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
     for start, end in credential_values(text):
-        if all(end <= a or b <= start for a, _, b in fixed) and guess_cost(text[start:end]) >= LEAST_GUESSES:
+        k = bisect_right(covered, start, key=lambda c: c[0]) - 1
+        if (k < 0 or covered[k][1] < end) and guess_cost(text[start:end], LEAST_GUESSES) >= LEAST_GUESSES:
             found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 

@@ -58,3 +58,17 @@ def test_values_of_all_credential_names_are_judged(before, value, after):
 def test_other_names_and_placeholders_hold_no_secret():
     for text in ("compass = 8fJd0s9aQpZx", "author: 8fJd0s9aQpZx", "secretary: #8fJd0s9aQpZx", "my_password = $changeme", "token_count = 12"):
         assert credentials.find_secrets(text) == []
+
+
+def test_long_and_partly_covered_values_are_marked_whole():
+    long = "".join(f"{i * i % 97}xK{i % 7}." for i in range(2_000))
+    hexes = "Zq~" + "0a1b2c3d" * 4 + "~9Kv"
+    for before, value in (("Authorization: Bearer ", long), ('signing_key = "', long), ("auth = ", hexes), ("password=", "abcdef#x9!Kv$2mQz")):
+        assert ("guess", len(before), len(before) + len(value)) in credentials.find_secrets(before + value + " end")
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["password", "p4ss", "2020-01-01", "20", "abcdef", "qwerty", "aaaa", "aaaaaaaaaaaa", "x", "Q", "9", "#", "placeholde", "r"]),
+                max_size=12).map("".join), st.sampled_from([3.0, 6.0, 10.0]))
+def test_an_early_end_gives_the_same_verdict(value, enough):
+    assert (credentials.guess_cost(value, enough) >= enough) == (credentials.guess_cost(value) >= enough)
