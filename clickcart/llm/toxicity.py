@@ -2,9 +2,10 @@
 
 A word's score is the log-odds of seeing it in toxic rather than other
 documents, under a Dirichlet prior that follows the words' overall frequencies.
-A word counts once per document, as its repetitions say little more. As words
-inflect, their beginnings are scored like words. Only words that stand out
-clearly keep a score, and all others share one small negative score.
+A word counts once per document, as its repetitions say little more, and so does
+a text that several documents hold. As words inflect, their beginnings are scored
+like words. Only words that stand out clearly keep a score, however clear others
+are, and all others share one small negative score.
 
 A linear scan finds every segment of a text whose total score cannot be raised by
 extending or splitting it. By extreme-value theory the best segment of ``n``
@@ -33,12 +34,9 @@ BEGINNINGS = (4, 5, 6)
 BEGINNING = "-"
 
 # Weight of the prior as a share of all counts, the standard errors by which a
-# word must stand out, also as a share of those of the clearest word (copies of
-# documents make all words seem better founded, the more so the larger the
-# sample), and the number of words that shorter texts count as.
+# word must stand out, and the number of words that shorter texts count as.
 PRIOR_SHARE = 0.05
 LEAST_DEVIATION = 3.0
-LEAST_OF_CLEAREST = 1 / 3
 SHORTEST = 50
 
 PASSAGES = "array<struct<start: int, end: int, excess: double>>"
@@ -107,12 +105,14 @@ def maximal_segments(hits: list[tuple[int, float]], other: float) -> list[tuple[
 
 def learn_toxic_words(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                       max_rows: int = TRAINING_ROWS) -> ToxicWords:
-    """Fit word scores and the curve on about ``max_rows`` labelled documents.
+    """Fit word scores and the curve on the distinct texts of about ``max_rows`` labelled documents.
 
     Without toxic or without other documents no word has a score, and every
-    document gets the share of toxic labels (one half without labels).
+    document gets the share of toxic texts (one half without labels).
     """
-    sample = labelled_sample(documents, labels, "toxic", learn_from, max_rows)
+    sample = (labelled_sample(documents, labels, "toxic", learn_from, max_rows)
+              .dropDuplicates(["label", "text"]).checkpoint())
+
     def all_forms(text: bytes) -> list[str]:
         words = set(TOKEN.findall(text.decode("utf-8", "replace").lower()))
         return sorted({f for w in words for f in forms(w)})
@@ -138,8 +138,6 @@ def learn_toxic_words(documents: DataFrame, labels: DataFrame, learn_from: Colum
     deviation = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     scored = counts.withColumn("score", log_odds("toxic", n_toxic) - log_odds("clean", n_clean))
     words = scored.withColumn("z", F.col("score") / deviation).where(F.col("z") >= LEAST_DEVIATION).collect()
-    clearest = max((w.z for w in words), default=0.0)
-    words = [w for w in words if w.z >= LEAST_OF_CLEAREST * clearest]
     # How much rarer all other words are in toxic documents: each one's small negative score.
     other = log((n_toxic - sum(w.toxic for w in words) + 1) / (n_toxic + 1)
                 / ((n_clean - sum(w.clean for w in words) + 1) / (n_clean + 1)))

@@ -39,7 +39,7 @@ def test_held_out_documents(large_sample):
 def test_passages_and_odd_rows(documents, spark):
     # Words in "nast" stand for insults in these made-up documents.
     plain = " ".join(f"w{i % 90}" for i in range(300))
-    docs = documents([(i, plain + (f" nasty nast{i}" if i % 2 else "")) for i in range(60)])
+    docs = documents([(i, f"{plain} v{i}" + (f" nasty nast{i}" if i % 2 else "")) for i in range(60)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, toxic int")
     model = toxicity.learn_toxic_words(docs, labels)
     assert set(model.scores) == {"nasty", "nast-", "nasty-"}
@@ -49,6 +49,16 @@ def test_passages_and_odd_rows(documents, spark):
     assert [(p.start, p.end) for p in rows[2].p] == [(50, 52)] and rows[0].p == []
 
 
+def test_a_much_copied_text_leaves_other_toxic_words_their_scores(documents, spark):
+    # "nasty" and "vilain" stand for insults of two languages in these made-up documents.
+    plain = " ".join(f"w{i}" for i in range(90))
+    insults = ["nasty"] * 30 + ["vilain"] * 30 + [""] * 60
+    texts = [f"{plain} v{i} {insult}" for i, insult in enumerate(insults)] + [f"{plain} nasty"] * 1_000
+    labels = spark.createDataFrame([(i, int("nasty" in t or "vilain" in t)) for i, t in enumerate(texts)], "doc_id bigint, toxic int")
+    scores = toxicity.learn_toxic_words(documents(list(enumerate(texts))), labels).scores
+    assert {"nasty", "vilain"} <= set(scores) and not any(w.startswith(("v1", "w")) for w in scores)
+
+
 @pytest.mark.parametrize("labels, share", [([], 0.5), ([(0, 1), (1, 1)], 2.5 / 3)])
 def test_without_both_labels_every_score_is_their_share(documents, spark, labels, share):
     docs = documents([(0, "a"), (1, None)])
