@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+from pkgutil import get_data
+
+import pytest
+
 from clickcart.llm import licenses
 
 MIT = "Some code.\nReleased under the MIT License.\nMore."
@@ -27,3 +31,21 @@ def test_every_template_is_closest_to_itself():
         for text in texts:
             assert notices.best(f"Heading\n{text}\nbody text")[0] == name
             assert notices.best(text.replace(". ", ".\n").replace(" of ", "\nof "))[0] == name
+
+
+@pytest.mark.parametrize("name", licenses.WHOLE_TEXTS)
+def test_whole_licences_are_recognised(name):
+    text = get_data("clickcart.llm", f"license_texts/{name}.txt").decode()
+    notices = licenses.Notices(1_000, {"license": 40, "the": 900, "under": 500})
+    assert notices.best("Copyright (c) 2020 The Authors\n" + text)[0] == name
+    if name.startswith(("BSD", "MIT")):  # as the comment at the top of a long file
+        assert notices.best("# " + text.replace("\n", "\n# ") + "\nx = 1" * 500)[0] == name
+
+
+def test_unrecognised_notices_inherit_nothing(spark):
+    files = spark.createDataFrame([
+        (1, "LICENSE", MIT), (2, "a.py", "# Licensed under the BSD License\nx = 1"), (3, "own/LICENSE", "Licensed under the Pool Rules."),
+        (4, "own/b.py", "y = 2"), (5, "c.py", "# Licensed under the terms in the LICENSE file.\nz"), (6, "d.c", "// SPDX-License-Identifier: EUPL-1.2"),
+    ], "doc_id bigint, path string, text string")
+    rows = {r.doc_id: (r.license, r.inherited_from) for r in licenses.with_licenses(files).collect()}
+    assert rows == {1: ("MIT", None), 2: (None, None), 3: (None, None), 4: (None, None), 5: ("MIT", ""), 6: ("EUPL-1.2", None)}
