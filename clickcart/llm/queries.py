@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcart.llm import credentials, embeddings, lines, mixing, pieces, quality, rules, toxicity
+from clickcart.llm import credentials, embeddings, lines, mixing, pages, pieces, quality, rules, toxicity
 from clickcart.llm.labels import fold
 from clickcart.llm.near_duplicates import near_duplicate_groups
 from clickcart.sources.tables import table_path
@@ -110,3 +110,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in fixed),
                         digest(credentials.joined_spans(of(*fixed))).alias("base_sha256"),
                         credentials.joined_spans(F.col("secrets")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    found = pages.with_main_text(read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
