@@ -28,7 +28,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.llm.graph import components
@@ -159,22 +159,25 @@ def linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def across_groups(every: bool) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Finds pairs of one block that may be near duplicates and lie in different groups.
+    """Finds pairs of one bucket that may be near duplicates and lie in different groups.
 
-    The histograms' difference is a lower bound on the number of unmatched
-    shingles; sums of ``COARSE`` bars give a quicker, lower one. Unless ``every``
-    pair is wanted, groups count as joined once a pair between them is found.
+    A task compares one chunk of the rows outside the bucket's largest group
+    with one block of all its rows. The histograms' difference is a lower bound
+    on the number of unmatched shingles; sums of ``COARSE`` bars give a quicker,
+    lower one. Unless ``every`` pair is wanted, groups count as joined once a
+    pair between them is found.
     """
     def find(keys: tuple, table: pa.Table) -> pa.Table:
-        ids, group, size, block = (table.column(c).to_numpy() for c in ("node", "component", "size", "block"))
+        ids, group, size, chunk, block = (table.column(c).to_numpy() for c in
+                                          ("node", "component", "size", "chunk", "block"))
         bars = np.frombuffer(b"".join(map(zlib.decompress, table.column("histogram").to_pylist())), dtype=np.uint8)
         bars = bars.reshape(len(ids), HISTOGRAM).astype(np.int16)
         coarse = bars.reshape(len(ids), -1, COARSE).sum(axis=2, dtype=np.int32)
-        apart = keys[1] != keys[2]
-        names, group, counts = np.unique(group, return_inverse=True, return_counts=True)
-        largest, found = counts.argmax(), []
-        for i in np.flatnonzero(group != largest):
-            others = np.flatnonzero((group != group[i]) & (not apart or block != block[i]))
+        names, group = np.unique(group, return_inverse=True)
+        compared, found = np.flatnonzero(block == keys[2].as_py()), []
+        for i in np.flatnonzero(chunk == keys[1].as_py()):
+            # Of two rows outside the largest group, the one of the smaller id looks for the other.
+            others = compared[(group[compared] != group[i]) & ((chunk[compared] < 0) | (ids[compared] > ids[i]))]
             for width in (size, coarse, bars):
                 unlike = np.abs(width[others] - width[i])
                 unlike = unlike if unlike.ndim == 1 else unlike.sum(axis=1)
@@ -189,21 +192,33 @@ def across_groups(every: bool) -> Callable[[tuple, pa.Table], pa.Table]:
     return find
 
 
-def missing_pairs(texts: DataFrame, entries: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
-    """Pairs of one bucket that are in different groups and may be near duplicates."""
+def missing_pairs(histograms: DataFrame, entries: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
+    """Pairs of one bucket that are in different groups and may be near duplicates.
+
+    Rows of a bucket's largest group are never compared with each other, so they
+    are sent once for each chunk of the others, of which there are mostly few.
+    """
     placed = (entries.join(groups, "node", "left")
               .select("node", "bucket", F.coalesce("component", "node").alias("component"))).checkpoint()
-    mixed = (placed.groupBy("bucket")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"))
-             .where("low < high")
-             .select("bucket", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))).checkpoint()
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    rows = (placed.join(mixed, "bucket").withColumn("block", block)
-            .join(texts.select("node", "size", "histogram"), "node")
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}))
-    return (rows.groupBy("bucket", "one", "two").applyInArrow(across_groups(every), "a bigint, b bigint")
-            .distinct()).checkpoint()
+    mixed = (placed.groupBy("bucket", "component").count().groupBy("bucket")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                  F.sum("count").alias("rows"), F.max("count").alias("most")).where("most < rows")
+             .select("bucket", "largest", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"),
+                     F.ceil((F.col("rows") - F.col("most")) / BLOCK_ROWS).cast("int").alias("chunks"))).checkpoint()
+    spread = F.xxhash64("node")
+    chunk = F.when(F.col("component") == F.col("largest"), -1).otherwise(F.pmod(spread, "chunks")).cast("int")
+
+    def tasks(count: str, chunk_of: Callable[[Column], Column], block_of: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1),
+                           lambda k: F.struct(chunk_of(k).alias("c"), block_of(k).alias("b")))
+
+    looking = tasks("blocks", lambda k: F.col("chunk"), lambda k: k)
+    found = tasks("chunks", lambda k: k, lambda k: F.col("block"))
+    rows = (placed.join(mixed, "bucket").withColumns({"chunk": chunk, "block": F.pmod(spread, "blocks").cast("int")})
+            .withColumn("task", F.explode(F.when(F.col("chunk") < 0, found).otherwise(F.array_union(looking, found))))
+            .join(histograms, "node")
+            .select("bucket", "task.c", "task.b", "node", "component", "size", "chunk", "block", "histogram"))
+    return rows.groupBy("bucket", "c", "b").applyInArrow(across_groups(every), "a bigint, b bigint").distinct().checkpoint()
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -223,14 +238,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     entries = texts.select("node", F.explode("sketches").alias("bucket"))
     buckets = (entries.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last"))
                .where("a < last").select("bucket", "a")).checkpoint()
+    # Only what shares a bucket is ever compared; all other texts move no further than here.
+    entries = entries.join(buckets, "bucket").select("node", "bucket", "a").checkpoint()
+    nodes = entries.select("node").distinct().checkpoint()
+    texts_compared = documents.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi").checkpoint()
+    histograms = texts.select("node", "size", "histogram").join(nodes, "node", "left_semi").checkpoint()
     closest = F.max_by("a", F.struct("count", -F.col("a")))
-    pairs = (entries.join(buckets, "bucket").where("a < node").groupBy("node", "a").count()
-             .groupBy("node").agg(closest.alias("a")).select("a", F.col("node").alias("b")))
-    links = linked(pairs, documents)
+    pairs = (entries.where("a < node").groupBy("node", "a").count().groupBy("node").agg(closest.alias("a"))
+             .select("a", F.col("node").alias("b")))
+    links = linked(pairs, texts_compared)
     groups = components(links)
     for every in (False, True):
-        missing = missing_pairs(texts, entries, groups, every)
-        new = None if missing.isEmpty() else linked(missing, documents)
+        missing = missing_pairs(histograms, entries, groups, every)
+        new = None if missing.isEmpty() else linked(missing, texts_compared)
         if new is not None and not new.isEmpty():
             links = links.union(new)
             groups = components(links)
