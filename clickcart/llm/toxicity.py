@@ -78,10 +78,12 @@ def maximal_segments(hits: list[tuple[int, float]], other: float) -> list[tuple[
 
     ``hits`` are the places with a score of their own, in order; every other
     place scores ``other``, which is negative. Each candidate keeps the running
-    total before and after it. A new one joins those back to the latest that
-    began lower, unless that one ended higher.
+    total before and after it, and which earlier one was the latest to begin
+    lower. A new one joins those back to that candidate, unless it ended higher.
+    Following these links passes over each candidate once, so the time grows in
+    proportion to the hits.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in hits:
         total += other * (place - last - 1)
@@ -89,18 +91,18 @@ def maximal_segments(hits: list[tuple[int, float]], other: float) -> list[tuple[
         before, total = total, total + score
         if score <= 0:
             continue
-        start, low = place, before
-        while True:
-            k = len(found) - 1
-            skipped = k
-            while skipped >= 0 and found[skipped][2] >= low:
-                skipped -= 1
-            if skipped < 0 or found[skipped][3] >= total:
+        start, low, lower = place, before, len(found) - 1
+        while lower >= 0:
+            if found[lower][2] >= low:
+                lower = found[lower][4]
+            elif found[lower][3] < total:
+                start, _, low, _, before_it = found[lower]
+                del found[lower:]
+                lower = before_it
+            else:
                 break
-            start, low = found[skipped][0], found[skipped][2]
-            del found[skipped:]
-        found.append((start, place, low, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+        found.append((start, place, low, total, lower))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def learn_toxic_words(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None,

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,6 +30,30 @@ def test_segments_are_all_maximal_ones(scores):
     assert max((s for *_, s in found), default=0) == max((s for *_, s in best_segments(scores, 0, len(scores))), default=0)
 
 
+def positions(scores: list[float], start: int, end: int) -> list[tuple[int, int]]:
+    """Places of the best segment between two places, and of those on its sides."""
+    if start == end:
+        return []
+    total, a, b = max((sum(scores[a:b + 1]), a, b) for a in range(start, end) for b in range(a, end))
+    return positions(scores, start, a) + [(a, b)] + positions(scores, b + 1, end) if total > 0 else []
+
+
+def test_segments_lie_where_a_search_of_all_finds_them():
+    pick = random.Random(8)
+    for _ in range(200):
+        scores = [pick.choice([-2.0, -2.0, pick.uniform(-6, 9)]) for _ in range(pick.randint(0, 25))]
+        found = toxicity.maximal_segments([(i, s) for i, s in enumerate(scores) if s != -2.0], -2.0)
+        assert [(a, b) for a, b, _ in found] == positions(scores, 0, len(scores))
+
+
+@pytest.mark.parametrize("gap", [1, 3, 7])
+def test_a_million_hits_take_seconds(gap):
+    hits = [(i * gap, 1.0 + i % 3) for i in range(1_000_000)]
+    began = time.process_time()
+    toxicity.maximal_segments(hits, -0.9)
+    assert time.process_time() - began < 20
+
+
 def test_held_out_documents(large_sample):
     documents, labels = large_sample
     even = F.col("doc_id") % 2 == 0
