@@ -23,31 +23,35 @@ from clickcart.llm.text import batch_column
 MARKER = "▁"
 MARKED_WORD = re.compile(" *[^ ]+| +")
 
-# Entries at which a task empties its table of words, to bound its memory.
-TABLE_WORDS = 400_000
+# Size at which a task empties its table of words, and what an entry takes beside its word and ids.
+# Texts without spaces can make a paragraph one word, so entries alone don't bound the memory.
+TABLE_BYTES = 80_000_000
+ENTRY_BYTES = 180
 
 
 class WordTable:
     """Ids of each distinct marked word, keyed by the word without its first marker.
 
     Ids are kept as the bytes of 32-bit integers, which join without a number
-    object for each id. The table starts anew when it holds ``most`` words.
+    object for each id. The table starts anew when it takes about ``most`` bytes.
     """
 
-    def __init__(self, model: bytes, most: int = TABLE_WORDS):
+    def __init__(self, model: bytes, most: int = TABLE_BYTES):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         if any(MARKER in self.processor.id_to_piece(i).lstrip(MARKER)
                for i in range(self.processor.get_piece_size())):
             raise ValueError("a piece of this model crosses a space marker")
-        self.most = most
+        self.most, self.held = most, 0
         self.ids: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
-        if len(self.ids) > self.most:
+        if self.held > self.most:
             self.ids.clear()
+            self.held = 0
         new = [w for w in words if w not in self.ids]
         for word, ids in zip(new, self.processor.encode(new, num_threads=1)):
             self.ids[word] = array("i", ids).tobytes()
+            self.held += ENTRY_BYTES + 2 * len(word) + 4 * len(ids)
         # The library puts one marker before a text, but returns nothing for an empty one.
         self.ids[""] = array("i", [self.processor.piece_to_id(MARKER)]).tobytes()
 
@@ -68,6 +72,13 @@ def marked_words(text: str) -> list[str]:
     return text.split(" ")
 
 
+def frequent_words(model: bytes) -> list[str]:
+    """Whole words among the pieces of a model, the most frequent ones of its training text first."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
+    return [p[1:] for p in pieces if p.startswith(MARKER) and len(p) > 1]
+
+
 def read_model(path: str) -> bytes:
     """A model file's bytes, read where the job is planned and sent to the tasks."""
     with open(path, "rb") as file:
