@@ -6,14 +6,15 @@ such as ``db_pwd`` or ``aws_secret_access_key``, are also judged by how many
 guesses an attacker needs: dynamic programming finds the cheapest way to build
 the value from common words, dates, repeats, sequences, keyboard walks and
 characters tried by brute force. Placeholders like ``changeme`` or
-``2020-01-01`` are cheap; generated secrets are not.
+``2020-01-01`` are cheap; generated secrets are not. Nor is code: a path, call or
+address made of readable names counts as its hardest name.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import inf, log10
 
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,8 @@ COMMON_WORDS = (
     "hidden", "pass", "word", "public", "private", "basic", "digest", "required", "optional",
 )
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+# Longer words are built of others.
+LONGEST_WORD = 16
 LONGEST_DATE = len("2020-01-01")
 
 # Letters that stand for others, and the rows of a keyboard.
@@ -72,6 +74,10 @@ BESIDE |= {pair[::-1] for pair in BESIDE}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
+# Names joined as in a path, a call or an address, which holds no user or password.
+JOINED_NAMES = re.compile(r"(?:[A-Za-z]++://)?[A-Za-z_][\w-]*+(?:[./:()\[\]?&=]++[\w-]*+)*+")
+NAME = re.compile(r"[\w-]+")
+
 # Guesses, as powers of ten: a date, a start of a keyboard walk, and each new span.
 DATE_COST, WALK_COST, SPAN_COST = 4.5, 1.7, 0.3
 
@@ -93,14 +99,14 @@ def runs(value: str, related) -> list[int]:
     return begins
 
 
-def guess_cost(value: str, enough: float = inf) -> float:
+def guess_cost(value: str, enough: float = inf, ranks: dict[str, int] = RANKS) -> float:
     """Power of ten of the guesses for the cheapest segmentation of ``value``.
 
     The count ends early once the rest cannot bring the cost below ``enough``,
     and then gives a cost that is at least that.
 
     ``best[i]`` is the cost of the first i characters. A span that ends there is
-    one brute-forced character, a common word (letters may be capitals or
+    one brute-forced character, a word of ``ranks`` (letters may be capitals or
     stand-ins), a date, or the rest of a run: the same character, a sequence
     such as ``abc`` or ``987``, or a walk over neighbouring keys.
     """
@@ -119,9 +125,9 @@ def guess_cost(value: str, enough: float = inf) -> float:
         last = end - 1
         cost = best[last] + character_cost(value[last])
         for start in range(max(0, end - LONGEST_WORD), end - 1):
-            rank = RANKS.get(lower[start:end])
+            rank = ranks.get(lower[start:end])
             changed = 0.0 if value[start:end] == lower[start:end] else SPAN_COST
-            if rank is None and (rank := RANKS.get(plain[start:end])):
+            if rank is None and (rank := ranks.get(plain[start:end])):
                 changed += SPAN_COST
             if rank:
                 cost = min(cost, best[start] + log10(rank + 1) + changed + SPAN_COST)
@@ -141,6 +147,20 @@ def guess_cost(value: str, enough: float = inf) -> float:
     return best[-1]
 
 
+def value_cost(value: str, enough: float = inf, ranks: dict[str, int] = RANKS) -> float:
+    """The guess_cost of a value, in which readable names that are joined count once, as the hardest."""
+    if not JOINED_NAMES.fullmatch(value):
+        return guess_cost(value, enough, ranks)
+    hardest = others = 0.0
+    for name in NAME.findall(value):
+        cost = guess_cost(name, enough, ranks)
+        if cost < sum(map(character_cost, name)) - SPAN_COST:
+            hardest = max(hardest, cost)
+        else:
+            others += cost
+    return hardest + others
+
+
 def credential_values(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each value assigned to the name of a credential."""
     place = 0
@@ -151,7 +171,7 @@ def credential_values(text: str) -> Iterator[tuple[int, int]]:
             place = value.end()
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, ranks: dict[str, int] = RANKS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret by start, then in the order of KINDS; ends are exclusive.
 
     Spans of kind ``guess`` cover the value alone and are only given where the
@@ -169,19 +189,27 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             covered.append([start, end])
     for start, end in credential_values(text):
         k = bisect_right(covered, start, key=lambda c: c[0]) - 1
-        if (k < 0 or covered[k][1] < end) and guess_cost(text[start:end], LEAST_GUESSES) >= LEAST_GUESSES:
+        if (k < 0 or covered[k][1] < end) and value_cost(text[start:end], LEAST_GUESSES, ranks) >= LEAST_GUESSES:
             found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
-def secrets_found(documents: DataFrame, text: str | Column = "text") -> DataFrame:
+def ranked_words(words: Iterable[str]) -> dict[str, int]:
+    """Ranks of words given from the most frequent on, after the ones common in passwords."""
+    known = dict.fromkeys(w.lower() for w in words if w.isalpha() and 3 <= len(w) <= LONGEST_WORD)
+    return {word: rank for rank, word in enumerate(dict.fromkeys((*COMMON_WORDS, *known)), 1)}
+
+
+def secrets_found(documents: DataFrame, text: str | Column = "text", ranks: dict[str, int] = RANKS) -> DataFrame:
     """Adds ``secrets``, the spans of each whole text in code points; none for null texts.
 
+    ``ranks`` are the words that an attacker tries first (see ranked_words).
+
     A column of that name is replaced; all others pass through.
     """
     def find():
         return lambda t: [{"kind": k, "start": a, "end": b}
-                          for k, a, b in find_secrets(t.decode("utf-8", "replace"))]
+                          for k, a, b in find_secrets(t.decode("utf-8", "replace"), ranks)]
 
     return documents.withColumn("secrets", text_column(find, FOUND, text))
 

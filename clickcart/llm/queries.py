@@ -105,7 +105,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of(*kinds: str) -> Column:
         return F.filter("secrets", lambda s: s.kind.isin(*kinds))
 
-    found = credentials.secrets_found(read(spark, data_dir, "documents").select("doc_id", "text"))
+    ranks = credentials.ranked_words(pieces.frequent_words(piece_model()))
+    found = credentials.secrets_found(read(spark, data_dir, "documents").select("doc_id", "text"), ranks=ranks)
     fixed = credentials.KINDS[:3]
     return found.select("doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in fixed),
                         digest(credentials.joined_spans(of(*fixed))).alias("base_sha256"),

@@ -72,3 +72,23 @@ def test_long_and_partly_covered_values_are_marked_whole():
                 max_size=12).map("".join), st.sampled_from([3.0, 6.0, 10.0]))
 def test_an_early_end_gives_the_same_verdict(value, enough):
     assert (credentials.guess_cost(value, enough) >= enough) == (credentials.guess_cost(value) >= enough)
+
+
+@pytest.fixture(scope="module")
+def ranks():
+    from clickcart.llm import pieces, queries
+
+    return credentials.ranked_words(pieces.frequent_words(queries.piece_model()))
+
+
+@pytest.mark.parametrize("code", [
+    "auth = request.headers.get('X-User')", "access_key = config.get_value(section)", "auth: authentication_backend",
+    "client_secret: https://example.org/docs/authentication", "db_password: settings.DATABASE_PASSWORD"])
+def test_code_holds_no_hard_value(code, ranks):
+    assert [s for s in credentials.find_secrets(code, ranks) if s[0] == "guess"] == []
+
+
+@pytest.mark.parametrize("value", ["8fJd0s9aQpZx", "Kx.Pq.Zr.Ty9", "eyJhbGciOiJI.eyJzdWIiOiIx.SflKxwRJSMeK", "#x9!Kv$2mQz",
+                                   "correcthorsebatterystaple", "https://example.org/hook/8fJd0s9aQpZxU1"])
+def test_secrets_stay_hard_with_many_known_words(value, ranks):
+    assert credentials.value_cost(value, ranks=ranks) >= credentials.LEAST_GUESSES
