@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions.columns import ratio
+from clickcart.operators.spread import spread_join
 
 SESSION_ID = "website_session_id"
 PAGEVIEW_ID = "website_pageview_id"
@@ -50,12 +51,14 @@ def landing_pages(pageviews: DataFrame, qualifies: Column | None = None,
     flag always looks at every pageview of the session. ``sessions`` (any frame
     with ``website_session_id``) limits the result to those sessions, and
     ``keep`` to the listed landing pages. Sessions without a qualifying
-    pageview drop out. Pageviews are aggregated before they meet ``sessions``,
-    so a session with very many of them reaches the join as one row.
+    pageview drop out. Only pageviews of ``sessions`` are aggregated, and those of
+    a session with very many of them are dealt to several tasks.
 
     Columns: website_session_id, landing_page, pageviews_min_id,
     pageviews_max_id, bounced (bool).
     """
+    if sessions is not None:
+        pageviews = spread_join(pageviews, sessions.select(SESSION_ID), SESSION_ID, PAGEVIEW_ID, "left_semi")
     pv = pageviews.select(SESSION_ID, PAGEVIEW_ID, URL,
                           (qualifies if qualifies is not None else F.lit(True)).alias("_q"))
     per_session = pv.groupBy(SESSION_ID).agg(
@@ -65,8 +68,6 @@ def landing_pages(pageviews: DataFrame, qualifies: Column | None = None,
         F.max(PAGEVIEW_ID).alias("pageviews_max_id"),
     )
     out = per_session.where(F.col("_has_landing") == 1).drop("_has_landing")
-    if sessions is not None:
-        out = out.join(sessions.select(SESSION_ID), SESSION_ID, "left_semi")
     if keep is not None:
         out = out.where(F.col("landing_page").isin(*keep))
     return out.withColumn("bounced", F.col("pageviews_min_id") == F.col("pageviews_max_id"))

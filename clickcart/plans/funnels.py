@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from clickcart.functions import channels as ch
 from clickcart.functions.columns import window_filter
 from clickcart.operators import funnels as fn
+from clickcart.operators.landing import PAGEVIEW_ID
+from clickcart.operators.spread import spread_join
 from clickcart.plans.common import SESSION_ID, month_grain, tables
 
 # Checkout pages, in funnel order.
@@ -161,7 +163,8 @@ def landing_segment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = (t.sessions.where(_gsearch_nonbrand()
                                  & window_filter(ge="2012-06-19", le="2012-07-28"))
                 .select(SESSION_ID))
-    flags = fn.session_step_flags(t.pageviews, LANDING_STEPS)
+    viewed = spread_join(t.pageviews, sessions, SESSION_ID, PAGEVIEW_ID, "left_semi")
+    flags = fn.session_step_flags(viewed, LANDING_STEPS)
     joined = sessions.join(flags, SESSION_ID, "left").fillna(0, subset=list(LANDING_STEPS))
     segment = (F.when(F.col("saw_home") == 1, "saw_homepage")
                .when(F.col("saw_lander") == 1, "saw_custom_lander")

@@ -10,6 +10,7 @@ from clickcart.functions.columns import flag, ratio, window_filter
 from clickcart.operators import funnels as fn
 from clickcart.operators import paths as pt
 from clickcart.operators.sessions import order_rollup
+from clickcart.operators.spread import spread_join
 from clickcart.plans.common import SESSION_ID, month_grain, tables
 from clickcart.plans.funnels import (BILLING_2, CART, PRODUCT_ONE, PRODUCT_PAGES, PRODUCT_TWO,
                                      PRODUCTS, SHIPPING, THANK_YOU)
@@ -174,10 +175,12 @@ def pages_after_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The pages after any anchor of a session are the pages after its first
     anchor. A page was viewed after it if its highest pageview id in the session
-    is higher, so one row per session and page meets the anchors.
+    is higher, so one row per session and page meets the anchors. Only sessions
+    with an anchor are looked at.
     """
-    pv = tables(spark, data_dir).pageviews
     views = product_anchor_views(spark, data_dir)
+    pv = spread_join(tables(spark, data_dir).pageviews, views.select(SESSION_ID).distinct(),
+                     SESSION_ID, PAGEVIEW_ID, "left_semi")
     first = views.groupBy(SESSION_ID).agg(F.min("anchor_id").alias("anchor_id"))
     last_views = pv.groupBy(SESSION_ID, URL).agg(F.max(PAGEVIEW_ID).alias("last_id"))
     later = last_views.join(first, SESSION_ID).where("last_id > anchor_id").select(URL)

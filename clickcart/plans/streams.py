@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickcart.plans.facts import job_dir
 from clickcart.sources.tables import stream_glob
-from clickcart.streaming import channel_sessions, landing_bounce, monthly_conversion
+from clickcart.streaming import abandoned_carts, channel_sessions, landing_bounce, monthly_conversion
 
 
 def stream_monthly_conversion(spark: SparkSession, data_dir: str,
@@ -76,3 +76,21 @@ SELECT CAST(created_at AS DATE) AS session_date,
        COUNT(*) FILTER (WHERE is_repeat_session = 1) AS repeat_sessions
 FROM website_sessions GROUP BY 1, 2
 """
+
+
+def stream_abandoned_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sessions that filled a cart but never ordered, from pageview and order streams."""
+    job = job_dir(spark, "stream_abandoned_carts", data_dir, out_dir)
+    abandoned_carts.run(spark, stream_glob(data_dir, "website_pageviews"), stream_glob(data_dir, "shop_orders"), job)
+    return abandoned_carts.result(spark, job)
+
+
+STREAM_ABANDONED_CARTS_SQL = """
+SELECT website_session_id, MIN(created_at) FILTER (pageview_url = '/cart') AS cart_at,
+       COUNT(DISTINCT website_pageview_id) FILTER (pageview_url = '/cart') AS cart_views,
+       CASE WHEN bool_or(pageview_url IN ('/billing', '/billing-2')) THEN 'billing'
+            WHEN bool_or(pageview_url = '/shipping') THEN 'shipping' ELSE 'cart' END AS last_step
+FROM website_pageviews
+WHERE website_session_id NOT IN (SELECT website_session_id FROM shop_orders)
+GROUP BY 1 HAVING COUNT(*) FILTER (pageview_url = '/cart') > 0
+"""

@@ -9,8 +9,8 @@ are shuffled, so a session with a large share of all pageviews costs no more
 than others.
 
 A changed session leaves the landing page it counted for and joins the new one.
-What it counted for is looked up in a log of changed sessions, one folder per
-micro-batch; a replayed micro-batch replaces its folder and looks up earlier
+What it counted for is looked up in a log of changed sessions, of which now and
+then one row per session is summed up; a replayed micro-batch looks up earlier
 ones only. The differences are added to a versioned table of landing pages.
 """
 
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from clickcart.functions.columns import ratio
 from clickcart.sources.tables import read_table_stream
+from clickcart.streaming.change_log import SUMMARY_EVERY, ChangeLog
 from clickcart.streaming.sink import VersionedTable
 from clickcart.streaming.start import start
 
 SESSION_ID = "website_session_id"
 RESULT_SCHEMA = "landing_page string, sessions bigint, bounced_sessions bigint"
-LOG_SCHEMA = f"{SESSION_ID} bigint, landing_page string, bounced int, batch bigint"
+LOG_SCHEMA = f"{SESSION_ID} bigint, landing_page string, bounced int, changed_in bigint"
 
 
 def session_landings(pageviews: DataFrame) -> DataFrame:
@@ -37,27 +38,30 @@ def session_landings(pageviews: DataFrame) -> DataFrame:
                  (F.min(page) == F.max(page)).cast("int").alias("bounced")))
 
 
-def landing_changes(log: DataFrame, batch_id: int) -> DataFrame:
-    """Sessions and bounces that a micro-batch adds to and takes from each landing page."""
-    new = log.where(F.col("batch") == batch_id)
-    earlier = (log.where(F.col("batch") < batch_id).join(new.select(SESSION_ID), SESSION_ID, "left_semi")
-               .groupBy(SESSION_ID).agg(F.max_by(F.struct("landing_page", "bounced"), "batch").alias("was"))
-               .select("was.*", F.lit(-1).alias("sign")))
-    return (new.select("landing_page", "bounced", F.lit(1).alias("sign")).unionByName(earlier)
-            .groupBy("landing_page")
+def newest(log: DataFrame) -> DataFrame:
+    """The last change of each session."""
+    return (log.groupBy(SESSION_ID).agg(F.max_by(F.struct("landing_page", "bounced", "changed_in"), "changed_in").alias("c"))
+            .select(SESSION_ID, "c.*"))
+
+
+def landing_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Sessions and bounces that changed sessions add to and take from each landing page."""
+    was = earlier.join(new.select(SESSION_ID), SESSION_ID, "left_semi")
+    signed = [rows.select("landing_page", "bounced", F.lit(sign).alias("sign")) for rows, sign in ((new, 1), (was, -1))]
+    return (signed[0].unionByName(signed[1]).groupBy("landing_page")
             .agg(F.sum("sign").alias("sessions"), F.sum(F.col("sign") * F.col("bounced")).alias("bounced_sessions")))
 
 
 def run(spark: SparkSession, pageviews_path: str, out_dir: str,
-        max_files_per_trigger: int | None = None, available_now: bool = True):
+        max_files_per_trigger: int | None = None, available_now: bool = True, every: int = SUMMARY_EVERY):
     """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
     table = VersionedTable(spark, f"{out_dir}/result", RESULT_SCHEMA)
     pageviews = read_table_stream(spark, pageviews_path, "website_pageviews", max_files_per_trigger)
-    log = f"{out_dir}/sessions"
+    log = ChangeLog(spark, f"{out_dir}/sessions", LOG_SCHEMA, newest, every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-        changes = landing_changes(spark.read.schema(LOG_SCHEMA).parquet(log), batch_id)
+        log.add(batch.withColumn("changed_in", F.lit(batch_id).cast("bigint")), batch_id)
+        changes = landing_changes(log.changes(batch_id), log.read(before=batch_id))
         table.merge_add(changes, ["landing_page"], ["sessions", "bounced_sessions"], batch_id)
 
     return start(session_landings(pageviews), merge, out_dir, "update", available_now)

@@ -16,7 +16,7 @@ import oracle
 from clickcart.sources.tables import SCHEMAS, table_path
 
 MODULES = ["trends", "channels", "landing", "funnels", "paths", "products", "retention",
-           "rental", "board", "behaviour"]
+           "rental", "board", "behaviour", "insights"]
 
 
 def _reports():

@@ -37,15 +37,19 @@ def channel_of(session: dict) -> str | None:
     return "direct" if source is None and referer is None else None
 
 
-def test_monthly_channel_share_classified(spark, data_dir):
+def classified_channel_share(data_dir: str) -> set[tuple]:
     months: dict = defaultdict(Counter)
     for s in {s["website_session_id"]: s for s in rows_of(data_dir, "website_sessions")}.values():
         if s["created_at"] and s["created_at"] < dt.datetime(2012, 12, 23):
             months[s["created_at"].year, s["created_at"].month][channel_of(s)] += 1
-    expected = {(*month, n["nonbrand"], *(v for c in ("brand", "direct", "organic")
-                                          for v in (n[c], share(n[c], n["nonbrand"]))))
-                for month, n in months.items()}
-    assert {tuple(r) for r in channels.monthly_channel_share_classified(spark, data_dir).collect()} == expected
+    return {(*month, n["nonbrand"], *(v for c in ("brand", "direct", "organic")
+                                      for v in (n[c], share(n[c], n["nonbrand"]))))
+            for month, n in months.items()}
+
+
+def test_monthly_channel_share_classified(spark, data_dir):
+    rows = channels.monthly_channel_share_classified(spark, data_dir).collect()
+    assert {tuple(r) for r in rows} == classified_channel_share(data_dir)
 
 
 def test_monthly_refund_rates(spark, data_dir, scratch):

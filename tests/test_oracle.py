@@ -15,7 +15,7 @@ import pytest
 import oracle
 
 PLAN_MODULES = ["trends", "channels", "landing", "funnels", "paths", "products", "retention",
-                "rental", "board", "behaviour", "audits", "facts", "loads", "streams", "reviews"]
+                "rental", "board", "behaviour", "insights", "audits", "facts", "loads", "streams", "reviews"]
 
 
 def _cases():

@@ -10,13 +10,15 @@ from clickcart.plans import loads, streams
 from clickcart.plans.facts import job_dir
 from clickcart.sources import loading
 from clickcart.sources.tables import key_column
+from clickcart.streaming import abandoned_carts
 from clickcart.streaming.sink import VersionedTable
 
 
 @pytest.mark.parametrize("name", ["stream_landing_bounce", "stream_monthly_conversion",
-                                  "stream_daily_channel_sessions"])
+                                  "stream_daily_channel_sessions", "stream_abandoned_carts"])
 def test_a_stream_stopped_between_writing_and_committing_resumes(spark, scratch, made_dir, monkeypatch, name):
     report, write = getattr(streams, name), VersionedTable.write
+    monkeypatch.setattr(abandoned_carts.run, "__defaults__", (None, True, 1))  # a summary after each micro-batch
 
     def write_and_stop(self, df, version):
         write(self, df, version)

@@ -15,7 +15,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from clickcart.streaming import channel_sessions, landing_bounce, monthly_conversion
+from clickcart.streaming import abandoned_carts, channel_sessions, landing_bounce, monthly_conversion
 from clickcart.streaming.sink import VersionedTable
 
 PAGEVIEW_TYPES = pa.schema([("website_pageview_id", pa.int64()), ("created_at", pa.timestamp("us")),
@@ -134,3 +134,38 @@ def test_long_stream_keeps_few_versions(spark, scratch):
     landing_bounce.run(spark, src, out, max_files_per_trigger=1)
     assert table.versions() == [3, 4, 5, 6, 7]
     assert _bounce(spark, out) == {"/home": (8, 8)}
+
+
+def test_carts_leave_when_their_order_arrives(spark, scratch):
+    views_src, orders_src, out = f"{scratch}/pageviews", f"{scratch}/orders", f"{scratch}/job"
+
+    def carts():
+        abandoned_carts.run(spark, f"{views_src}/*", f"{orders_src}/*", out, every=2)
+        return {r.website_session_id: ((r.cart_at - T0).seconds, r.cart_views, r.last_step)
+                for r in abandoned_carts.result(spark, out).collect()}
+
+    def order(oid, sid):
+        return (oid, T0, sid, 1, 1, Decimal("49.99"), Decimal("19.49"))
+
+    _drop(views_src, "v1", _pageviews((1, 10, "/cart"), (2, 20, "/cart"), (2, 21, "/shipping"), (3, 30, "/billing"),
+                                      (4, 40, None), (4, 41, "/home")), PAGEVIEW_TYPES)
+    _drop(orders_src, "o1", [order(1, 5)], ORDER_TYPES)
+    assert carts() == {1: (10, 1, "cart"), 2: (20, 1, "shipping")}
+
+    # A copy, an earlier cart view, a cart after billing, and views of a session that has ordered already.
+    _drop(views_src, "v2", _pageviews((1, 10, "/cart"), (2, 5, "/cart"), (3, 33, "/cart"), (5, 50, "/cart")), PAGEVIEW_TYPES)
+    assert carts() == {1: (10, 1, "cart"), 2: (5, 2, "shipping"), 3: (33, 1, "billing")}
+    assert carts() == {1: (10, 1, "cart"), 2: (5, 2, "shipping"), 3: (33, 1, "billing")}
+
+    _drop(orders_src, "o2", [order(2, 2), order(3, 2)], ORDER_TYPES)
+    assert carts() == {1: (10, 1, "cart"), 3: (33, 1, "billing")}
+    _drop(views_src, "v3", _pageviews((2, 22, "/cart"), (1, 11, "/billing-2")), PAGEVIEW_TYPES)
+    assert carts() == {1: (10, 1, "billing"), 3: (33, 1, "billing")}
+
+
+def test_landing_bounce_over_summaries(spark, scratch):
+    src, out = f"{scratch}/pageviews", f"{scratch}/job"
+    for i in range(5):  # each file brings an earlier first page for session 1 and a new session
+        _drop(src, f"b{i}", _pageviews((1, 50 - i, f"/p{i}"), (i + 2, 100 + i, "/home")), PAGEVIEW_TYPES)
+        landing_bounce.run(spark, src, out, every=2)
+    assert _bounce(spark, out) == {"/p4": (1, 0), "/home": (5, 5)}
