@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +23,18 @@ def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None =
     return f"{output_root(spark, out_dir)}/{job}/{tag}"
 
 
-def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per session: traffic fields, landing page, distinct pageviews, bounce
     flag, orders and revenue. Every per-session figure is a map-side-combined
     aggregate; orders naming unknown sessions fall away in the left join."""
-    t = tables(spark, data_dir)
-    pv = t.pageviews.groupBy(SESSION_ID).agg(
+    pv = pageviews.groupBy(SESSION_ID).agg(
         F.min_by("pageview_url", "website_pageview_id").alias("landing_page"),
         F.count_distinct("website_pageview_id").alias("pageviews"))
-    sessions = t.sessions.select(SESSION_ID, "created_at", "user_id", "is_repeat_session",
+    sessions = sessions.select(SESSION_ID, "created_at", "user_id", "is_repeat_session",
                                  "utm_source", "utm_campaign", "http_referer", "device_type")
     zero = F.lit(0).cast("bigint")
     return (sessions.join(pv, SESSION_ID, "left")
-            .join(order_rollup(t.orders), SESSION_ID, "left")
+            .join(order_rollup(orders), SESSION_ID, "left")
             .select(*sessions.columns, "landing_page",
                     F.coalesce("pageviews", zero).alias("pageviews"),
                     F.when(F.col("pageviews") == 1, 1).otherwise(0).alias("is_bounce"),
@@ -44,7 +45,8 @@ def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_facts_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the session fact table and write it, replacing any earlier build."""
     path = f"{job_dir(spark, 'session_facts', data_dir, out_dir)}/table"
-    session_facts(spark, data_dir).write.mode("overwrite").parquet(path)
+    t = tables(spark, data_dir)
+    session_facts(t.sessions, t.pageviews, t.orders).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -69,6 +71,75 @@ LEFT JOIN landing ON landing.website_session_id = s.website_session_id
 LEFT JOIN o ON o.website_session_id = s.website_session_id
 """
 
+# Sessions in a block of ids are kept in one folder of the updated fact table. Ids grow with time
+# and are far apart: a block spans about six weeks, and what arrives concerns few blocks.
+BLOCK_IDS = 500_000_000_000
+ARRIVAL = datetime(2015, 3, 1)
+FACTS = ["landing_page", "pageviews", "is_bounce", "orders", "revenue"]
+
+
+def write_blocks(facts: DataFrame, path: str) -> None:
+    """Replace the blocks that ``facts`` holds whole, and no others."""
+    (facts.repartition("block").write.partitionBy("block").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def with_block(rows: DataFrame, block_ids: int) -> DataFrame:
+    return rows.withColumn("block", F.floor(F.col(SESSION_ID) / block_ids))
+
+
+def update_session_facts(known: Sequence[DataFrame], arrived: Sequence[DataFrame], out_dir: str,
+                         block_ids: int = BLOCK_IDS) -> DataFrame:
+    """Bring the fact table in ``out_dir`` up to date; returns the sessions that were added or changed.
+
+    ``known`` are all sessions, pageviews and orders there are by now, and
+    ``arrived`` the new ones among them. Blocks with a session that new rows name
+    are computed anew from all of their rows, so rows that arrive again change
+    nothing, and an update that stopped half-way is completed by the next one.
+    """
+    spark, table = known[0].sparkSession, f"{out_dir}/table"
+    named = reduce(DataFrame.unionByName, (rows.select(SESSION_ID) for rows in arrived))
+    # One number for each block with new rows, so a few for each year.
+    blocks = F.broadcast(with_block(named, block_ids).select("block").distinct())
+    concerned = (with_block(rows, block_ids).join(blocks, "block", "left_semi") for rows in known)
+    with_block(session_facts(*concerned), block_ids).write.mode("overwrite").parquet(f"{out_dir}/arrived")
+    new = spark.read.parquet(f"{out_dir}/arrived")
+    old = spark.read.schema(new.schema).parquet(table).join(F.broadcast(new.select("block").distinct()), "block", "left_semi")
+    before, after = (F.struct(*(F.col(f"{side}.{c}") for c in new.columns)) for side in ("old", "new"))
+    is_new = F.col(f"old.{SESSION_ID}").isNull()
+    (new.alias("new").join(old.alias("old"), SESSION_ID, "left").where(is_new | ~before.eqNullSafe(after))
+     .select(SESSION_ID, F.when(is_new, "added").otherwise("changed").alias("change"), *(F.col(f"new.{c}") for c in FACTS))
+     .write.mode("overwrite").parquet(f"{out_dir}/changes"))
+    write_blocks(new, table)
+    return spark.read.parquet(f"{out_dir}/changes")
+
+
+def session_facts_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sessions that rows from March 2015 on added to the fact table of all earlier rows, or changed in it."""
+    out = job_dir(spark, "session_facts_update", data_dir, out_dir)
+    t = tables(spark, data_dir)
+    known = [t.sessions, t.pageviews, t.orders]
+    is_new = F.col("created_at") >= F.lit(ARRIVAL).cast("timestamp_ntz")
+    first = with_block(session_facts(*(rows.where(~is_new) for rows in known)), BLOCK_IDS)
+    first.repartition("block").write.partitionBy("block").mode("overwrite").parquet(f"{out}/table")
+    return update_session_facts(known, [rows.where(is_new) for rows in known], out)
+
+
+_FACTS_SQL = SESSION_FACTS_BUILD_SQL
+for _table in ("website_sessions", "website_pageviews", "shop_orders"):
+    _FACTS_SQL = _FACTS_SQL.replace(_table, f"{{source}}_{_table}")
+SESSION_FACTS_UPDATE_SQL = "WITH " + ",\n".join(
+    f"{source}_{table} AS (SELECT * FROM {table} WHERE {condition})"
+    for source, condition in (("early", "created_at < TIMESTAMP '2015-03-01'"), ("every", "TRUE"))
+    for table in ("website_sessions", "website_pageviews", "shop_orders")) + f""",
+old AS MATERIALIZED ({_FACTS_SQL.format(source="early")}),
+new AS MATERIALIZED ({_FACTS_SQL.format(source="every")})
+SELECT n.website_session_id, CASE WHEN o.website_session_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       n.landing_page, n.pageviews, n.is_bounce, n.orders, n.revenue
+FROM new n LEFT JOIN old o ON o.website_session_id = n.website_session_id
+WHERE o IS DISTINCT FROM n
+"""
+
 KPI_SCHEMA = ("session_date date, sessions bigint, orders bigint, revenue decimal(22,2), "
               "conversion_rate double")
 
