@@ -175,17 +175,18 @@ def pages_after_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The pages after any anchor of a session are the pages after its first
     anchor. A page was viewed after it if its highest pageview id in the session
-    is higher, so one row per session and page meets the anchors. Only sessions
-    with an anchor are looked at.
+    is higher, so one row per session and page meets the anchors. The same rows
+    tell which anchors end their session. Only sessions with an anchor are
+    looked at.
     """
     views = product_anchor_views(spark, data_dir)
     pv = spread_join(tables(spark, data_dir).pageviews, views.select(SESSION_ID).distinct(),
                      SESSION_ID, PAGEVIEW_ID, "left_semi")
+    last_views = pv.groupBy(SESSION_ID, URL).agg(F.max(PAGEVIEW_ID).alias(PAGEVIEW_ID))
     first = views.groupBy(SESSION_ID).agg(F.min("anchor_id").alias("anchor_id"))
-    last_views = pv.groupBy(SESSION_ID, URL).agg(F.max(PAGEVIEW_ID).alias("last_id"))
-    later = last_views.join(first, SESSION_ID).where("last_id > anchor_id").select(URL)
+    later = last_views.join(first, SESSION_ID).where(F.col(PAGEVIEW_ID) > F.col("anchor_id")).select(URL)
     last_anchor = views.groupBy(SESSION_ID).agg(F.max("anchor_id").alias("anchor_id"))
-    ends = (pt.anchors_without_later(pv, last_anchor)
+    ends = (pt.anchors_without_later(last_views, last_anchor)
             .select(F.lit(None).cast("string").alias(URL)))
     return later.unionByName(ends).distinct()
 

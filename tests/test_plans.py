@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -154,3 +155,11 @@ def test_a_busy_session_is_not_sent_to_one_task(spark, report):
 def test_home_bounces_read_early_pageviews_to_pick_sessions(spark):
     plan = _plan(landing.bounce_rate(spark, oracle.scale_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(created_at), LessThan(created_at,2012-06-14T00:00" in plan
+
+
+def test_pages_after_anchor_sends_pageviews_once(spark):
+    """Both uses of the sessions' pageviews deal the same columns, so Spark sends these once."""
+    plan = _plan(paths.pages_after_anchor(spark, oracle.scale_dir("sf0.01")))
+    dealt = [re.sub(r"#\d+L?", "", line).strip(" :+-") for line in plan.splitlines()
+             if re.search(r"Project .*pmod\(hash\(website_pageview_id", line)]
+    assert len(dealt) == 2 and len(set(dealt)) == 1
