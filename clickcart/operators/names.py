@@ -41,10 +41,11 @@ def similar_names(many: DataFrame, few: DataFrame, equal: Sequence[str] = ()) ->
     Both have columns ``who`` and ``name``, and those of ``equal``, which must
     agree. Rows meet only if they share a piece of their names. A row of ``few``
     is repeated for every place of a piece, one of ``many`` for its own pieces.
+    Spark does not see that growth, so it must not choose to broadcast the pieces.
     """
     own = many.select(*equal, F.col("who").alias("a"), F.col("name").alias("name_a"), F.explode(F.expr(_OWN_PIECES)).alias("piece"))
     others = few.select(*equal, F.col("who").alias("b"), F.col("name").alias("name_b"),
                         F.explode(F.expr(_PIECES_OF_OTHERS)).alias("piece"))
-    return (own.join(others, [*equal, "piece"]).where("a != b")
+    return (own.join(others.hint("merge"), [*equal, "piece"]).where("a != b")
             .select("a", "b", F.levenshtein("name_a", "name_b", MOST_EDITS).alias("distance"))
             .where("distance >= 0").distinct())

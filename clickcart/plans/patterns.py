@@ -87,9 +87,13 @@ def same_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("email")
     customers = people(t.rental_customer, "customer", email)
     board = people(t.advisor, "advisor").unionByName(people(t.investor, "investor"))
-    shared = customers.where("email != ''").groupBy("email").count().where("count > 1").select("email")
-    sharing = customers.join(shared, "email", "left_semi")
-    pairs = (similar_names(customers.drop("email").unionByName(board), board)
+    known = customers.where("email != ''")
+    namesakes = (known.withColumnRenamed("who", "a").join(known.withColumnRenamed("who", "b").hint("merge"), ["email", "name"])
+                 .where("a < b").select("a", "b", F.lit(0).alias("distance")))
+    # Only addresses with several names are left to be compared by spelling.
+    several = known.groupBy("email").agg(F.min("name").alias("least"), F.max("name").alias("most")).where("least != most")
+    sharing = known.join(several.select("email"), "email", "left_semi")
+    pairs = (similar_names(customers.drop("email").unionByName(board), board).unionByName(namesakes)
              .unionByName(similar_names(sharing, sharing, ["email"])))
     return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance").distinct()
             .select(F.col("a.type").alias("type_a"), F.col("a.id").alias("id_a"),

@@ -171,6 +171,12 @@ def test_similar_names_misses_no_pair(spark):
     assert {tuple(r) for r in similar_names(people, people).collect()} == expected
 
 
+def test_pieces_of_names_are_never_broadcast(spark):
+    """They are many times as many as the names that Spark judges their size by."""
+    people = spark.createDataFrame([(1, "ana"), (2, "anna")], "who int, name string")
+    assert "Broadcast" not in similar_names(people, people)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rolling_unique_visitors(spark, data_dir, scratch):
     sessions = [(s["created_at"].date(), s["user_id"]) for s in rows_of(data_dir, "website_sessions")]
     daily, visitors = Counter(day for day, _ in sessions), defaultdict(set)
