@@ -291,6 +291,8 @@ FROM t GROUP BY 1, 2, 3
 # Films recommended to each customer, and the decimals of their scores.
 RECOMMENDED = 10
 SCORE_DECIMALS = 6
+# Scores that a task holds at once.
+SCORES_AT_ONCE = 1_000_000
 
 
 def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +302,7 @@ def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     over the geometric mean of those who have seen either. A film's score is its
     similarity to all films that the customer has seen. The similarities, one
     number per pair of films in the catalogue, are sent to all tasks, which score
-    many customers at a time.
+    as many customers at a time as SCORES_AT_ONCE allows.
     """
     t = tables(spark, data_dir)
     seen = (t.rental.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
@@ -313,8 +315,10 @@ def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     viewers = np.diag(similar).copy()
     similar /= np.sqrt(np.outer(viewers, viewers))
 
+    at_once = max(SCORES_AT_ONCE // max(len(films), 1), 1)
+
     def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, at_once) for b in batches for start in range(0, b.num_rows, at_once)):
             lists = batch.column("films")
             who = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             own = np.searchsorted(films, lists.flatten().to_numpy())
