@@ -73,6 +73,24 @@ def earliest_after(new: DataFrame, repeat: DataFrame) -> DataFrame:
     """For each (user_id, new_session_id, new_at), the least r_at of the user's
     rows (user_id, r_id, r_at) with r_id above new_session_id; absent when none.
 
+    Most new sessions come before all repeats of their user, whose least r_at is
+    then the answer. Only new sessions between repeats are looked up one by one.
+    """
+    repeat = repeat.where("r_id is not null")
+    repeats = repeat.groupBy("user_id").agg(F.min("r_id").alias("first_id"), F.max("r_id").alias("last_id"),
+                                            F.min("r_at").alias("first_at"))
+    followed = spread_join(new, repeats, "user_id", by="new_session_id").where("new_session_id < last_id")
+    between = followed.where("new_session_id >= first_id").select("user_id", "new_session_id", "new_at")
+    theirs = spread_join(repeat, between.select("user_id").distinct(), "user_id", by="r_id", how="left_semi")
+    return (followed.where("new_session_id < first_id").select("user_id", "new_session_id", "new_at", "first_at")
+            .unionByName(_least_above(between, theirs))
+            .groupBy("user_id", "new_session_id", "new_at")
+            .agg(F.min("first_at").alias("first_repeat_at")))
+
+
+def _least_above(new: DataFrame, repeat: DataFrame) -> DataFrame:
+    """Candidates ``first_at`` for the least r_at above each new session, the least among them.
+
     A higher id agrees with a lower one in its leading digits up to one place,
     where its digit is higher. So each repeat adds its r_at to the minimum of
     its leading digits and next digit at each of the 8 places, and each new
@@ -94,8 +112,7 @@ def earliest_after(new: DataFrame, repeat: DataFrame) -> DataFrame:
               .agg(F.min("r_at").alias("first_at")))
     lookups = new.select("*", places).withColumns(digits("new_session_id"))
     return (lookups.join(firsts, ["user_id", "place", "leading"]).where("r_next > next")
-            .groupBy("user_id", "new_session_id", "new_at")
-            .agg(F.min("first_at").alias("first_repeat_at")))
+            .select("user_id", "new_session_id", "new_at", "first_at"))
 
 
 def repeat_histogram(new: DataFrame, repeat: DataFrame) -> DataFrame:

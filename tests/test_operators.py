@@ -221,6 +221,26 @@ def test_days_to_first_repeat_matches_brute_force(spark):
     assert got == expected
 
 
+def test_only_new_sessions_between_repeats_are_looked_up(spark, monkeypatch):
+    from clickcart.operators import retention
+
+    looked_up, least_above = [], retention._least_above
+
+    def noted(new, repeat):
+        looked_up.append((new, repeat))
+        return least_above(new, repeat)
+
+    monkeypatch.setattr(retention, "_least_above", noted)
+    new = spark.createDataFrame([(1, 10, 0), (1, 25, 1), (1, 40, 2), (2, 11, 3), (3, 12, 4)],
+                                "user_id bigint, new_session_id bigint, new_at int")
+    repeat = spark.createDataFrame([(1, 20, 7), (1, 30, 9), (2, 21, 8)], "user_id bigint, r_id bigint, r_at int")
+    got = {(r.new_session_id, r.first_repeat_at) for r in retention.earliest_after(new, repeat).collect()}
+    assert got == {(10, 7), (25, 9), (11, 8)}
+    (between, theirs), = looked_up
+    assert [r.new_session_id for r in between.collect()] == [25]
+    assert {r.r_id for r in theirs.collect()} == {20, 30}
+
+
 def test_calendar_helpers_on_every_day(spark):
     # Every day of 2011-2016 at 23:59:59, against Python's own calendar: %U is the
     # Sunday-based week of the year (days before the first Sunday are week 0).
