@@ -68,11 +68,13 @@ def write_shop(folder: str, seed: int = 11) -> None:
     pageview_id, order_id, item_id, refund_id = 1, 1, 1, 1
     # Named cases: a new session at 23:59 and its repeat two minutes later (a gap of one
     # day); a user whose first session precedes the repeat window; two single-page
-    # sessions of the landing test, one per arm.
+    # sessions of the landing test, one per arm; sessions just before and at the
+    # moment from which rows count as new in the session fact table.
     named = {dt.datetime.fromisoformat(when): (user, repeat, url) for user, when, repeat, url in [
         (500, "2014-03-10 23:59:00", 0, "/home"), (500, "2014-03-11 00:01:00", 1, "/home"),
         (501, "2013-12-31 12:00:00", 0, "/home"), (501, "2014-02-01 12:00:00", 1, "/home"),
-        (502, "2012-07-01 10:00:00", 0, "/lander-1"), (503, "2012-07-02 10:00:00", 0, "/home")]}
+        (502, "2012-07-01 10:00:00", 0, "/lander-1"), (503, "2012-07-02 10:00:00", 0, "/home"),
+        (504, "2015-02-28 23:59:00", 0, "/home"), (504, "2015-03-01 00:00:00", 1, "/home")]}
     starts = sorted([_moment(rng) for _ in range(420)] + list(named))
     for sid, start in enumerate(starts, start=1):
         if start in named:
